@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from fieldreports.functions.text import week_label as week_label_expr
+from fieldreports.jobs.sql_parts import BASKET, DATA_WEEK, RESOLVED
 from fieldreports.operators import facts as facts_ops
 from fieldreports.operators import weeks
 from fieldreports.plans.context import RunContext
@@ -127,3 +128,67 @@ def month_headers(spark: SparkSession, data_dir: str, spec: ReportSpec = DEFAULT
 def week_label(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = RunContext(spark, data_dir)
     return ctx.tables.week_calendar.select("week_number", "week_ending", week_label_expr("week_ending").alias("label"))
+
+
+# Reference SQL (DuckDB) stating what each job returns.
+
+
+LOAD_RX_DELIVERIES_SQL = "WITH " + RESOLVED + """
+SELECT record_id, rel_id, outlet_id, product, week_ending, trx, nrx, loaded_at, age, version_count FROM resolved"""
+
+WEEKLY_PRESCRIBER_RX_SQL = "WITH " + RESOLVED + """
+SELECT rel_id, product, week_ending, min(age) AS age, sum(coalesce(trx, 0)) AS trx, sum(coalesce(nrx, 0)) AS nrx,
+       count(DISTINCT outlet_id) AS outlets, count(record_id) AS facts
+FROM resolved WHERE age BETWEEN 0 AND 103 GROUP BY rel_id, product, week_ending"""
+
+MARKET_BASKET_SQL = "WITH " + BASKET + """
+SELECT record_id, rel_id, product, week_ending, age, trx, nrx, is_focal FROM basket"""
+
+RX_QUARANTINE_SQL = "WITH " + RESOLVED + """
+SELECT record_id, rel_id, product, week_ending, trx, reason FROM (
+  SELECT r.*, CASE
+      WHEN r.product NOT IN (SELECT product FROM products WHERE product IS NOT NULL) OR r.product IS NULL
+        THEN 'unknown_product'
+      WHEN r.rel_id NOT IN (SELECT rel_id FROM prescribers WHERE rel_id IS NOT NULL) OR r.rel_id IS NULL
+        THEN 'unknown_prescriber'
+      WHEN r.age < 0 THEN 'future_week'
+      WHEN isodow(r.week_ending) <> 5 THEN 'not_friday'
+      WHEN r.trx IS NULL THEN 'null_trx' END AS reason
+  FROM resolved r) WHERE reason IS NOT NULL"""
+
+RESTATEMENT_IMPACT_SQL = """WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY record_id ORDER BY loaded_at) AS first_rn,
+         row_number() OVER (PARTITION BY record_id ORDER BY loaded_at DESC) AS last_rn,
+         count(DISTINCT loaded_at) OVER (PARTITION BY record_id) AS versions
+  FROM rx_weekly),
+pairs AS (
+  SELECT f.record_id, l.week_ending, coalesce(l.trx, 0) - coalesce(f.trx, 0) AS change, l.loaded_at AS final_loaded_at,
+         date_diff('day', l.week_ending, CAST(timezone('UTC', l.loaded_at) AS DATE)) AS lag
+  FROM ranked f JOIN ranked l ON f.record_id = l.record_id AND f.first_rn = 1 AND l.last_rn = 1
+  WHERE f.versions > 1)
+SELECT week_ending, count(*) AS restated, sum(change) AS trx_change, max(final_loaded_at) AS latest_restated_at,
+       CAST(max(lag) AS INTEGER) AS max_lag_days
+FROM pairs GROUP BY week_ending"""
+
+CURRENT_DATA_WEEK_SQL = "WITH " + DATA_WEEK + """
+SELECT data_week, data_week_label FROM dw"""
+
+WEEK_AGES_SQL = "WITH " + DATA_WEEK + """
+SELECT CAST(a AS INTEGER) AS age, CAST(dw.data_week - INTERVAL (7 * a) DAY AS DATE) AS week_ending,
+       CAST(52 - a AS INTEGER) AS week_number,
+       strftime(CAST(dw.data_week - INTERVAL (7 * a) DAY AS DATE), '%Y%m') AS month, a < 52 AS in_report_year
+FROM dw, range(0, 104) t(a)"""
+
+ORDERED_REPORT_MONTHS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY month) AS INTEGER) AS position, month
+FROM (SELECT DISTINCT month FROM report_months WHERE month IS NOT NULL)"""
+
+MONTH_HEADERS_SQL = """WITH months AS (
+  SELECT row_number() OVER (ORDER BY month) - 1 AS idx, month FROM (SELECT DISTINCT month FROM report_months))
+SELECT CAST(n AS INTEGER) AS n, 'INHAVIA C' || n AS header, m.month, 'INHAVIA ' || m.month AS label
+FROM range(1, 13) t(n) LEFT JOIN months m ON m.idx = 12 - n"""
+
+WEEK_LABEL_SQL = """
+SELECT week_number, week_ending,
+       substr(week_ending, 1, 4) || '-' || substr(week_ending, 5, 2) || '-' || substr(week_ending, 7, 2) AS label
+FROM week_calendar"""

@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldreports.jobs.sql_parts import (
+    ADDRESSES, ALIGNED, AREAS, BASKET, BUNDLE_SHEETS, CALLS, DETAIL, MONTH_COLUMNS, MONTHS, NEW_WRITERS_BODY,
+    NTW_ROWS, RANKED_CHAIN, REPORT_NAMES, RESOLVED, fan, sheet_rows,
+)
 from fieldreports.operators import calls as calls_ops
 from fieldreports.operators import geography as geo
 from fieldreports.operators import privacy
@@ -207,3 +211,146 @@ def weekly_area_series(spark: SparkSession, data_dir: str, spec: ReportSpec = DE
 def unplanned_writers(spark: SparkSession, data_dir: str, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
     ctx, detail = _detail(spark, data_dir, spec)
     return quality.unplanned_writers(ctx, detail)
+
+
+# Reference SQL (DuckDB) stating what each job returns.
+
+_DETAIL_COLUMNS = (
+    "rel_id, region, district, territory, region_rank, district_rank, terr_rank, pdrp_indicator, last_name, "
+    "first_name, middle_initial, title, address1, address2, city, state, zip, specialty, tier, share, trend, "
+    "trend_market, focal_trx_this_week, focal_trx, market_trx, " + MONTH_COLUMNS + ", npi, data_week"
+)
+
+RANKED_DETAIL_SQL = "WITH " + DETAIL + f"""
+SELECT {_DETAIL_COLUMNS} FROM detail"""
+
+FILTER_AREA_SQL = "WITH " + DETAIL + """
+SELECT rel_id, region, district, territory, focal_trx FROM detail WHERE region = 'Northeast'"""
+
+ACTIVE_WRITERS_SQL = "WITH " + DETAIL + """
+SELECT rel_id, region, district, territory, focal_trx FROM detail WHERE focal_trx > 0"""
+
+RANKED_WRITERS_SQL = "WITH " + DETAIL + """
+SELECT rel_id, territory, terr_rank, focal_trx FROM detail WHERE terr_rank < 10000"""
+
+_PRIVACY = "CASE WHEN pdrp_indicator IS NULL THEN 'visible' WHEN pdrp_indicator = 'Y' THEN 'restricted' END"
+
+SPLIT_PRIVACY_SQL = "WITH " + DETAIL + f"""
+SELECT rel_id, pdrp_indicator, {_PRIVACY} AS privacy FROM detail WHERE {_PRIVACY} IS NOT NULL"""
+
+
+def _masked(c: str) -> str:
+    return f"CASE WHEN privacy = 'restricted' THEN NULL ELSE {c} END AS {c}"
+
+
+MASK_RESTRICTED_SQL = "WITH " + DETAIL + f""",
+classified AS (SELECT *, {_PRIVACY} AS privacy FROM detail)
+SELECT rel_id, privacy, {_masked('region_rank')}, {_masked('district_rank')}, {_masked('terr_rank')},
+  share, trend, trend_market, {_masked('focal_trx_this_week')}, {_masked('focal_trx')}, {_masked('market_trx')},
+  {", ".join(_masked('focal_' + m) for m in MONTHS)}
+FROM classified WHERE privacy IS NOT NULL"""
+
+RESTRICTED_ELIGIBLE_SQL = "WITH " + DETAIL + """
+SELECT rel_id, territory FROM detail WHERE pdrp_indicator = 'Y' AND (terr_rank <= 10 OR focal_trx > 52)"""
+
+ATTACH_CALLS_SQL = "WITH " + DETAIL + ",\n" + CALLS + """
+SELECT d.rel_id, c.calls FROM detail d LEFT JOIN call_counts c ON c.account_id = d.rel_id"""
+
+_SHEET_COLUMNS = (
+    "level, area, row_no, rel_id, region, district, territory, region_rank, district_rank, terr_rank, calls, "
+    "pdrp_indicator, last_name, first_name, middle_initial, title, address1, address2, city, state, zip, specialty, "
+    "tier, share, trend, trend_market, focal_trx_this_week, focal_trx, market_trx, " + MONTH_COLUMNS + ", npi, data_week"
+)
+
+RANKED_SHEETS_SQL = "WITH " + RANKED_CHAIN + ",\n" + sheet_rows("reference") + f"""
+SELECT {_SHEET_COLUMNS} FROM sheet_rows"""
+
+RANKED_SHEETS_STRICT_SQL = "WITH " + RANKED_CHAIN + ",\n" + sheet_rows("strict") + f"""
+SELECT {_SHEET_COLUMNS} FROM sheet_rows"""
+
+FAN_OUT_SQL = "WITH " + DETAIL + ",\n" + AREAS + ",\n" + REPORT_NAMES + """,
+slim AS (SELECT rel_id, region, district, territory FROM detail)
+SELECT f.rel_id, f.level, f.area FROM (""" + fan("slim") + """) f
+JOIN report_names r ON r.level = f.level AND r.area = f.area"""
+
+RESOLVE_ADDRESS_SQL = "WITH " + ADDRESSES + """
+SELECT rel_id, address1, address2, city, state, zip, address_source FROM addresses"""
+
+_NTW_CHAIN = BASKET + ",\n" + ALIGNED + ",\n" + NEW_WRITERS_BODY + ",\n" + AREAS + ",\n" + NTW_ROWS
+
+NEW_WRITERS_BY_AREA_SQL = "WITH " + _NTW_CHAIN + """
+SELECT level, area, rel_id, focal_trx_this_week FROM ntw_placed"""
+
+NEW_WRITER_SHEETS_SQL = "WITH " + _NTW_CHAIN + """
+SELECT level, area, row_no, region, district, territory, rel_id, pdrp_indicator, last_name, first_name,
+  middle_initial, title, address1, address2, city, state, zip, address_source, specialty, npi, focal_trx_this_week
+FROM ntw_rows"""
+
+SUNSET_WRITERS_SQL = "WITH " + RESOLVED + ",\n" + ALIGNED + ",\n" + AREAS + ",\n" + REPORT_NAMES + """,
+retired AS (
+  SELECT r.rel_id, sum(coalesce(r.trx, 0)) AS retired_trx_this_week
+  FROM resolved r JOIN products p ON p.product = r.product CROSS JOIN dw
+  WHERE p.discontinued_on <= dw.data_week AND r.age = 0
+  GROUP BY r.rel_id HAVING sum(coalesce(r.trx, 0)) > 0),
+located AS (SELECT a.rel_id, a.region, a.district, a.territory, t.retired_trx_this_week
+            FROM retired t JOIN aligned a USING (rel_id))
+SELECT f.level, f.area, f.rel_id, f.retired_trx_this_week FROM (""" + fan("located") + """) f
+JOIN report_names r ON r.level = f.level AND r.area = f.area"""
+
+_BUNDLE_CHAIN = (
+    "WITH " + RANKED_CHAIN + ",\n" + sheet_rows("reference") + ",\n" + NEW_WRITERS_BODY + ",\n" + NTW_ROWS
+    + ",\n" + BUNDLE_SHEETS
+)
+
+REPORT_BUNDLES_SQL = _BUNDLE_CHAIN + """
+SELECT bundle_level, bundle_area, sheet_no, sheet_kind, sheet_level, sheet_area, row_no, rel_id FROM bundles"""
+
+SHEET_MANIFEST_SQL = _BUNDLE_CHAIN + """
+SELECT s.bundle_level, s.bundle_area, s.sheet_no, s.sheet_kind, s.sheet_level, s.sheet_area,
+  (SELECT count(*) FROM all_rows r WHERE r.sheet_kind = s.sheet_kind AND r.level = s.sheet_level
+     AND r.area = s.sheet_area) AS rows
+FROM sheets s"""
+
+RANKED_REPORT_SQL = _BUNDLE_CHAIN + """
+SELECT dw.data_week, b.bundle_level, b.bundle_area,
+  CASE b.bundle_level
+    WHEN 'region' THEN 'Field region ' || dw.data_week_label || ' ' || b.bundle_area
+    WHEN 'district' THEN 'Field District ' || dw.data_week_label || ' ' || replace(b.bundle_area, '/', '-')
+    ELSE 'Field Territory ' || dw.data_week_label || ' ' || replace(o.parent, '/', '-') || '-'
+         || replace(b.bundle_area, '/', '-') END AS artifact_name,
+  b.sheet_no, b.sheet_kind, b.sheet_area, b.row_no, b.rel_id
+FROM bundles b CROSS JOIN dw
+JOIN (SELECT DISTINCT level, name, parent FROM ranked_areas) o ON o.level = b.bundle_level AND o.name = b.bundle_area"""
+
+AREA_SUMMARY_SQL = "WITH " + DETAIL + ",\n" + NEW_WRITERS_BODY + """,
+flagged AS (
+  SELECT d.*, n.rel_id IS NOT NULL AS is_new FROM detail d LEFT JOIN new_writers n USING (rel_id)),
+placed AS (""" + fan("flagged") + """
+  UNION ALL SELECT 'national', 'national', * FROM flagged)
+SELECT level, area, count(*) AS prescribers, count(*) FILTER (WHERE focal_trx > 0) AS writers,
+  count(*) FILTER (WHERE pdrp_indicator = 'Y') AS restricted, sum(focal_trx) AS focal_trx,
+  sum(market_trx) AS market_trx,
+  CASE WHEN sum(market_trx) = 0 THEN NULL ELSE sum(focal_trx) / sum(market_trx) END AS share,
+  count(*) FILTER (WHERE is_new) AS new_writers
+FROM placed GROUP BY level, area"""
+
+WEEKLY_AREA_SERIES_SQL = "WITH " + BASKET + ",\n" + ALIGNED + """,
+placed AS (SELECT b.*, a.territory FROM basket b JOIN aligned a USING (rel_id)),
+per_writer AS (
+  SELECT territory, age, rel_id, sum(CASE WHEN is_focal THEN coalesce(trx, 0) ELSE 0 END) AS focal,
+         sum(coalesce(trx, 0)) AS market
+  FROM placed GROUP BY territory, age, rel_id),
+weekly AS (
+  SELECT territory, age, sum(focal) AS focal_trx, sum(market) AS market_trx,
+         count(*) FILTER (WHERE focal > 0) AS writers
+  FROM per_writer GROUP BY territory, age),
+grid AS (SELECT DISTINCT territory, CAST(a AS INTEGER) AS age FROM weekly, range(0, 104) t(a))
+SELECT g.territory, g.age, CAST(dw.data_week - INTERVAL (7 * g.age) DAY AS DATE) AS week_ending,
+  coalesce(w.focal_trx, 0) AS focal_trx, coalesce(w.market_trx, 0) AS market_trx, coalesce(w.writers, 0) AS writers
+FROM grid g CROSS JOIN dw LEFT JOIN weekly w ON w.territory = g.territory AND w.age = g.age"""
+
+UNPLANNED_WRITERS_SQL = "WITH " + DETAIL + ",\n" + CALLS + """
+SELECT d.rel_id, d.territory, d.terr_rank, d.focal_trx, d.market_trx, c.calls
+FROM detail d LEFT JOIN call_counts c ON c.account_id = d.rel_id
+WHERE d.focal_trx > 0 AND d.pdrp_indicator IS NULL
+  AND d.rel_id NOT IN (SELECT rel_id FROM call_plan WHERE rel_id IS NOT NULL)"""
