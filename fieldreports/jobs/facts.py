@@ -60,7 +60,7 @@ def write_resolved_facts(ctx: RunContext, out_dir: str | None = None) -> DataFra
     """Resolve every delivery, write the table partitioned by week_ending and read it back."""
     path = resolved_facts_path(ctx.spark, out_dir)
     resolved = facts_ops.resolve_deliveries(ctx.tables.rx_weekly, ctx.data_week)
-    write_table(resolved.select(*[f.name for f in RESOLVED_SCHEMA.fields]), path, ("week_ending",))
+    write_table(resolved.select(*[f.name for f in RESOLVED_SCHEMA.fields]), path, ("week_ending",), ("record_id",))
     return read_table(ctx.spark, path, RESOLVED_SCHEMA)
 
 
@@ -77,7 +77,7 @@ def weekly_prescriber_rx(spark: SparkSession, data_dir: str, out_dir: str | None
     ctx = RunContext(spark, data_dir, spec)
     weekly = facts_ops.weekly_prescriber_rx(ctx.facts, ctx.data_week, spec.lookback_weeks)
     path = output_root(spark, out_dir) + "/weekly_prescriber_rx"
-    write_table(weekly.select(*[f.name for f in WEEKLY_SCHEMA.fields]), path, ("week_ending",))
+    write_table(weekly.select(*[f.name for f in WEEKLY_SCHEMA.fields]), path, ("week_ending",), ("rel_id", "product"))
     return read_table(spark, path, WEEKLY_SCHEMA).select(
         "rel_id", "product", "week_ending", "age", "trx", "nrx", "outlets", "facts"
     )

@@ -127,9 +127,12 @@ class RankedOutputs:
     """Sheet rows, sheet list, bundles and manifest of one week, each computed once."""
 
     def __init__(self, ctx: RunContext, detail: DataFrame):
+        # Sheet rows are numbered from checkpointed segments, so reusing them
+        # recomputes only a window and a small join; the sheet list is tiny
+        # and checkpointed so every use sees the same sheet numbers.
         self.ctx = ctx
-        self.main = materialize(ranked.ranked_sheets(ctx, detail))
-        self.ntw = materialize(ranked.new_writer_sheets(ctx))
+        self.main = ranked.ranked_sheets(ctx, detail)
+        self.ntw = ranked.new_writer_sheets(ctx)
         self.sheets = materialize(ranked.bundle_sheets(ctx, self.ntw.select("level", "area")))
 
     def bundles(self) -> DataFrame:
@@ -169,7 +172,7 @@ def write_ranked_report(ctx: RunContext, detail: DataFrame, root: str) -> DataFr
     """Write the week's bundles, manifest and outbox; return the written rows."""
     out = RankedOutputs(ctx, detail)
     rows = out.written_rows()
-    write_week(rows, root + "/ranked_report", ctx.data_week, ("bundle_level", "bundle_area"))
+    write_week(rows, root + "/ranked_report", ctx.data_week, ("bundle_level", "bundle_area"), ("sheet_no", "row_no"))
     write_week(out.manifest(), root + "/sheet_manifest", ctx.data_week)
     write_week(delivery.ranked_outbox(ctx), root + "/ranked_outbox", ctx.data_week)
     return read_week(ctx.spark, root + "/ranked_report", ctx.data_week, rows.schema)

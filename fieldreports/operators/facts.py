@@ -2,16 +2,14 @@
 
 The vendor restates facts by re-sending a ``record_id`` with a later
 ``loaded_at`` and sometimes sends a row twice.  Resolution keeps, per
-``record_id``, the row with the greatest ``loaded_at``: one hash aggregation
-with partial (map-side) aggregation, so the shuffle carries at most one row
-per record and map task.
+``record_id``, the row with the greatest ``loaded_at``.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldreports.functions.text import utc_date
@@ -22,19 +20,22 @@ FACT_COLUMNS = ("record_id", "rel_id", "outlet_id", "product", "week_ending", "t
 
 
 def resolve_deliveries(rx_weekly: DataFrame, data_week: dt.date) -> DataFrame:
-    """One current row per record_id (latest ``loaded_at`` wins) with age and version count."""
-    carried = [c for c in FACT_COLUMNS if c not in ("record_id", "loaded_at")]
-    latest = rx_weekly.groupBy("record_id").agg(
-        F.max_by(F.struct(*carried), F.col("loaded_at")).alias("_row"),
-        F.max("loaded_at").alias("loaded_at"),
-        F.count_distinct("loaded_at").cast("int").alias("version_count"),
+    """One current row per record_id (latest ``loaded_at`` wins) with age and version count.
+
+    One shuffle on record_id and one sort by (record_id, loaded_at desc) serve
+    both windows: the first row is the latest version, and the set of load
+    times gives the version count (verbatim copies count once).  A record's
+    versions are its restatements, so each window group stays small.
+    """
+    by_record = Window.partitionBy("record_id")
+    newest_first = by_record.orderBy(F.col("loaded_at").desc())
+    ranked = rx_weekly.select(
+        *FACT_COLUMNS,
+        F.row_number().over(newest_first).alias("_n"),
+        F.size(F.collect_set("loaded_at").over(by_record)).cast("int").alias("version_count"),
     )
-    return latest.select(
-        "record_id",
-        *[F.col(f"_row.{c}").alias(c) for c in carried],
-        "loaded_at",
-        age_of(F.col("_row.week_ending"), data_week).alias("age"),
-        "version_count",
+    return ranked.where(F.col("_n") == 1).select(
+        *FACT_COLUMNS, age_of("week_ending", data_week).alias("age"), "version_count"
     )
 
 

@@ -28,12 +28,18 @@ def _trx0(col: str = "trx") -> Column:
 
 
 def prescriber_weeks(market_facts: DataFrame, data_week: dt.date) -> DataFrame:
-    """Market facts summed per (rel_id, week_ending): focal and market TRx, focal NRx, fact count."""
+    """Market facts summed per (rel_id, week_ending), the intermediate every metric reads.
+
+    Columns: focal_trx, focal_nrx and market_trx (NULL counted as 0), the
+    number of market and focal facts, and the week's age.
+    """
+    focal = F.col("is_focal")
     return market_facts.groupBy("rel_id", "week_ending").agg(
-        F.sum(F.when(F.col("is_focal"), _trx0())).alias("focal_trx"),
-        F.sum(F.when(F.col("is_focal"), _trx0("nrx"))).alias("focal_nrx"),
+        F.coalesce(F.sum(F.when(focal, _trx0())), F.lit(0.0)).alias("focal_trx"),
+        F.coalesce(F.sum(F.when(focal, _trx0("nrx"))), F.lit(0.0)).alias("focal_nrx"),
         F.sum(_trx0()).alias("market_trx"),
         F.count(F.lit(1)).alias("facts"),
+        F.count(F.when(focal, F.lit(1))).alias("focal_facts"),
     ).withColumn("age", age_of("week_ending", data_week))
 
 
@@ -133,14 +139,15 @@ def market_deciles(totals: DataFrame) -> DataFrame:
     )
 
 
-def new_writers(market_facts: DataFrame, spec: ReportSpec) -> DataFrame:
+def new_writers(weeks: DataFrame, spec: ReportSpec) -> DataFrame:
     """Prescribers whose first focal week in the lookback span is the data week.
 
     New: summed focal TRx at age 0 is at least 1 and no week of ages
-    1..lookback-1 sums above 0.  Returns rel_id and focal_trx_this_week.
+    1..lookback-1 sums above 0.  Reads prescriber_weeks; returns rel_id and
+    focal_trx_this_week.
     """
-    focal = market_facts.where(F.col("is_focal") & F.col("age").between(0, spec.lookback_weeks - 1))
-    weekly = focal.groupBy("rel_id", "age").agg(F.sum(_trx0()).alias("week_trx"))
+    focal = weeks.where((F.col("focal_facts") > 0) & F.col("age").between(0, spec.lookback_weeks - 1))
+    weekly = focal.groupBy("rel_id", "age").agg(F.sum("focal_trx").alias("week_trx"))
     per = weekly.groupBy("rel_id").agg(
         F.sum(F.when(F.col("age") == 0, F.col("week_trx"))).alias("focal_trx_this_week"),
         F.max(F.when(F.col("age") >= 1, F.col("week_trx"))).alias("_prior_max"),
@@ -150,21 +157,16 @@ def new_writers(market_facts: DataFrame, spec: ReportSpec) -> DataFrame:
     ).select("rel_id", "focal_trx_this_week")
 
 
-def recent_rx_summary(market_facts: DataFrame, spec: ReportSpec) -> DataFrame:
+def recent_rx_summary(weeks: DataFrame, spec: ReportSpec) -> DataFrame:
     """13-week focal summary per prescriber: TRx, NRx, first and last active week, TRx this week."""
-    focal = market_facts.where(F.col("is_focal") & F.col("age").between(0, spec.recent_weeks - 1))
-    weekly = focal.groupBy("rel_id", "week_ending").agg(
-        F.sum(_trx0()).alias("w_trx"),
-        F.sum(_trx0("nrx")).alias("w_nrx"),
-        F.min("age").alias("age"),
-    )
-    active = F.col("w_trx") > 0
-    return weekly.groupBy("rel_id").agg(
-        F.sum("w_trx").alias("trx"),
-        F.sum("w_nrx").alias("nrx"),
+    recent = weeks.where((F.col("focal_facts") > 0) & F.col("age").between(0, spec.recent_weeks - 1))
+    active = F.col("focal_trx") > 0
+    return recent.groupBy("rel_id").agg(
+        F.sum("focal_trx").alias("trx"),
+        F.sum("focal_nrx").alias("nrx"),
         F.min(F.when(active, F.col("week_ending"))).alias("_first"),
         F.max(F.when(active, F.col("week_ending"))).alias("_last"),
-        F.coalesce(F.sum(F.when(F.col("age") == 0, F.col("w_trx"))), F.lit(0.0)).alias("trx_this_week"),
+        F.coalesce(F.sum(F.when(F.col("age") == 0, F.col("focal_trx"))), F.lit(0.0)).alias("trx_this_week"),
     ).select(
         "rel_id", "trx", "nrx", date_label("_first").alias("first_week"), date_label("_last").alias("last_week"),
         "trx_this_week",

@@ -53,6 +53,13 @@ class RunContext:
     def basket(self) -> DataFrame:
         return facts_ops.market_basket(self.facts, self.data_week, self.spec)
 
+    @cached_property
+    def weeks(self) -> DataFrame:
+        """Market facts summed per prescriber and week, computed once and checkpointed."""
+        from fieldreports.operators.metrics import prescriber_weeks
+
+        return materialize(prescriber_weeks(self.basket, self.data_week))
+
 
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and cut its lineage."""

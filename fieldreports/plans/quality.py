@@ -40,10 +40,8 @@ def unmatched_calls(ctx: RunContext) -> DataFrame:
 def unaligned_writers(ctx: RunContext) -> DataFrame:
     """Report-year market writers whose ZIP places them in no territory, with the reason."""
     spec = ctx.spec
-    year = ctx.basket.where(F.col("age").between(0, spec.report_weeks - 1))
-    writers = year.groupBy("rel_id").agg(F.sum(F.coalesce("trx", F.lit(0.0))).alias("market_trx")).where(
-        F.col("market_trx") > 0
-    )
+    year = ctx.weeks.where(F.col("age").between(0, spec.report_weeks - 1))
+    writers = year.groupBy("rel_id").agg(F.sum("market_trx").alias("market_trx")).where(F.col("market_trx") > 0)
     alignment = F.broadcast(ctx.tables.zip_alignment.select(F.col("zip").alias("_zip"), F.col("territory").alias("_t")))
     people = ctx.tables.prescribers.select("rel_id", "zip", zip5("zip").alias("zip5"))
     placed = people.join(alignment, people["zip5"] == alignment["_zip"], "left")

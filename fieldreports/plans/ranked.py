@@ -40,8 +40,7 @@ def sheet_columns(months: list[str]) -> list[str]:
 
 def prescriber_totals(ctx: RunContext) -> DataFrame:
     """Trailing totals, month columns, share and trends per prescriber (no geography)."""
-    weekly = metrics.prescriber_weeks(ctx.basket, ctx.data_week)
-    return metrics.with_share_and_trends(metrics.prescriber_metrics(weekly, ctx.months, ctx.spec), ctx.spec)
+    return metrics.with_share_and_trends(metrics.prescriber_metrics(ctx.weeks, ctx.months, ctx.spec), ctx.spec)
 
 
 def ranked_detail(ctx: RunContext) -> DataFrame:
@@ -104,7 +103,7 @@ def new_writer_geography(ctx: RunContext) -> DataFrame:
     """New writers present in the prescriber master, with their geography."""
     t = ctx.tables
     aligned = geo.align_by_zip(t.prescribers, t.zip_alignment, ctx.spec.unassigned)
-    return metrics.new_writers(ctx.basket, ctx.spec).join(aligned, "rel_id", "inner").select(
+    return metrics.new_writers(ctx.weeks, ctx.spec).join(aligned, "rel_id", "inner").select(
         "rel_id", "region", "district", "territory", "focal_trx_this_week"
     )
 

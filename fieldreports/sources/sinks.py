@@ -20,7 +20,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, StructField, StructType
 
 
-def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
+def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), order_by: tuple[str, ...] = ()) -> None:
+    """Replace the table at ``path``.
+
+    A partitioned table is first range-partitioned on its partition columns
+    plus ``order_by``: each task then writes a contiguous slice, so the file
+    count stays near the task count plus the partition count, and a large
+    partition still spreads over several tasks.  Rows are sorted by the same
+    keys inside each task, which is also the order the writer needs.
+    """
+    if partition_by:
+        keys = (*partition_by, *order_by)
+        df = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -31,10 +42,11 @@ def week_path(root: str, data_week: dt.date) -> str:
     return f"{root.rstrip('/')}/data_week={data_week.isoformat()}"
 
 
-def write_week(df: DataFrame, root: str, data_week: dt.date, partition_by: tuple[str, ...] = ()) -> None:
+def write_week(df: DataFrame, root: str, data_week: dt.date, partition_by: tuple[str, ...] = (),
+               order_by: tuple[str, ...] = ()) -> None:
     """Replace the rows of one data week; ``df`` may carry a data_week column, which is dropped."""
     body = df.drop("data_week") if "data_week" in df.columns else df
-    write_table(body, week_path(root, data_week), partition_by)
+    write_table(body, week_path(root, data_week), partition_by, order_by)
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
