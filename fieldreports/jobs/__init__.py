@@ -2,20 +2,7 @@
 
 ``data_dir`` holds the input tables as ``<name>.parquet``.  Jobs that write
 take an optional ``out_dir`` (default: ``spark.fieldreports.outputDir`` or
-the warehouse directory).  Reference SQL for a job, where its result can be
-stated in SQL, sits beside the job as ``<job>.sql`` and is read with
-``reference_sql``.
+the warehouse directory).  Where a job's result can be stated in SQL, its
+module carries a DuckDB reference query as a ``<JOB>_SQL`` constant over
+views named as the input tables; the tests compare each job with it.
 """
-
-from __future__ import annotations
-
-from importlib import resources
-
-
-def reference_sql(name: str) -> str:
-    """DuckDB SQL that states what job ``name`` returns, over tables named as the inputs."""
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
-
-
-def has_reference_sql(name: str) -> bool:
-    return resources.files(__package__).joinpath(f"{name}.sql").is_file()

@@ -42,13 +42,18 @@ def _detail(spark: SparkSession, data_dir: str, spec: ReportSpec) -> tuple[RunCo
 
 
 def filter_area(spark: SparkSession, data_dir: str, level: str = "region", name: str = "Northeast",
-                spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
-    """Rows of one area by exact name at a level; 'national' keeps every row."""
+                spec: ReportSpec = DEFAULT_SPEC, collation: str | None = None) -> DataFrame:
+    """Rows of one area by exact name at a level; 'national' keeps every row.
+
+    Names match exactly unless ``collation`` names a Spark collation, such as
+    'UTF8_LCASE_RTRIM' to ignore case and trailing blanks.
+    """
     _, detail = _detail(spark, data_dir, spec)
     if level != "national":
         if level not in geo.LEVELS:
             raise ValueError(f"unknown level {level!r}")
-        detail = detail.where(F.col(level) == F.lit(name))
+        column = F.col(level) if collation is None else F.collate(F.col(level), collation)
+        detail = detail.where(column == F.lit(name))
     return detail.select(*SELECTION_COLUMNS)
 
 

@@ -23,6 +23,22 @@ def scan_table(spark: SparkSession, data_dir: str, name: str, schema: StructType
     return spark.read.schema(schema).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def scan_jdbc(spark: SparkSession, url: str, table: str, partition_column: str, lower_bound: int,
+              upper_bound: int, num_partitions: int, properties: dict | None = None,
+              schema: StructType | None = None, renames: dict[str, str] | None = None) -> DataFrame:
+    """Read a warehouse table over JDBC in ``num_partitions`` parallel range queries.
+
+    ``partition_column`` must be numeric, date or timestamp; each task reads one
+    slice of [lower_bound, upper_bound).  With ``schema`` the result is conformed
+    to a declared schema, renaming source columns such as 'terr number'.
+    """
+    df = spark.read.jdbc(
+        url, table, column=partition_column, lowerBound=lower_bound, upperBound=upper_bound,
+        numPartitions=num_partitions, properties=properties or {},
+    )
+    return conform_schema(df, schema, renames) if schema is not None else df
+
+
 def conform_schema(df: DataFrame, schema: StructType, renames: dict[str, str] | None = None) -> DataFrame:
     """Rename source columns and cast them to a declared schema, in its order."""
     renames = renames or {}
