@@ -14,6 +14,7 @@ from fieldreports.operators import geography as geo
 from fieldreports.operators import privacy
 from fieldreports.operators.addresses import resolve_address as resolve_address_op
 from fieldreports.plans import delivery, quality, ranked, summary
+from fieldreports.plans import movement
 from fieldreports.plans.context import RunContext, materialize
 from fieldreports.session import output_root
 from fieldreports.sources.sinks import read_week, write_week
@@ -362,3 +363,45 @@ SELECT d.rel_id, d.territory, d.terr_rank, d.focal_trx, d.market_trx, c.calls
 FROM detail d LEFT JOIN call_counts c ON c.account_id = d.rel_id
 WHERE d.focal_trx > 0 AND d.pdrp_indicator IS NULL
   AND d.rel_id NOT IN (SELECT rel_id FROM call_plan WHERE rel_id IS NOT NULL)"""
+
+
+def rank_movement(spark: SparkSession, data_dir: str, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Territory rank now against the week before, for every writer ranked in either week."""
+    return movement.rank_movement(RunContext(spark, data_dir, spec))
+
+
+def lapsed_writers(spark: SparkSession, data_dir: str, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Visible focal writers of the prior 13 weeks with nothing in the last 13."""
+    return movement.lapsed_writers(RunContext(spark, data_dir, spec))
+
+
+def _prior_totals(lo: int, hi: int, name: str) -> str:
+    return f"""{name} AS (
+  SELECT rel_id, sum(CASE WHEN is_focal THEN coalesce(trx, 0) ELSE 0 END) AS focal_trx
+  FROM basket WHERE age BETWEEN {lo} AND {hi} GROUP BY rel_id)"""
+
+
+RANK_MOVEMENT_SQL = "WITH " + BASKET + ",\n" + ALIGNED + ",\n" + _prior_totals(0, 51, "now_totals") + ",\n" + \
+    _prior_totals(1, 52, "prior_totals") + """,
+now_base AS (SELECT a.rel_id, a.territory, t.focal_trx FROM aligned a JOIN now_totals t USING (rel_id) WHERE t.focal_trx > 0),
+prior_base AS (SELECT a.rel_id, a.territory, t.focal_trx FROM aligned a JOIN prior_totals t USING (rel_id) WHERE t.focal_trx > 0),
+now_ranks AS (SELECT rel_id, CAST(rank() OVER (PARTITION BY territory ORDER BY focal_trx DESC) AS INTEGER) AS terr_rank FROM now_base),
+prior_ranks AS (SELECT rel_id, CAST(rank() OVER (PARTITION BY territory ORDER BY focal_trx DESC) AS INTEGER) AS prior_terr_rank FROM prior_base),
+both_weeks AS (SELECT coalesce(n.rel_id, p.rel_id) AS rel_id, n.terr_rank, p.prior_terr_rank
+               FROM now_ranks n FULL JOIN prior_ranks p ON n.rel_id = p.rel_id)
+SELECT b.rel_id, a.territory, b.terr_rank, b.prior_terr_rank, b.prior_terr_rank - b.terr_rank AS rank_change
+FROM both_weeks b JOIN aligned a USING (rel_id)"""
+
+LAPSED_WRITERS_SQL = "WITH " + BASKET + ",\n" + ALIGNED + """,
+weekly AS (
+  SELECT rel_id, week_ending, min(age) AS age, sum(coalesce(trx, 0)) AS w FROM basket WHERE is_focal
+  GROUP BY rel_id, week_ending),
+per AS (
+  SELECT rel_id, coalesce(sum(CASE WHEN age BETWEEN 0 AND 12 THEN w END), 0) AS recent_trx,
+    coalesce(sum(CASE WHEN age BETWEEN 13 AND 25 THEN w END), 0) AS prior_trx,
+    max(CASE WHEN age BETWEEN 13 AND 25 AND w > 0 THEN week_ending END) AS last_week
+  FROM weekly GROUP BY rel_id)
+SELECT p.rel_id, a.territory, p.prior_trx, p.recent_trx, strftime(p.last_week, '%Y-%m-%d') AS last_active_week,
+  p.rel_id IN (SELECT rel_id FROM call_plan WHERE rel_id IS NOT NULL) AS planned
+FROM per p JOIN aligned a USING (rel_id) JOIN prescribers x ON x.rel_id = p.rel_id
+WHERE p.prior_trx > 0 AND p.recent_trx <= 0 AND x.pdrp_indicator IS NULL"""
