@@ -13,6 +13,7 @@ from fieldreports.operators import calls as calls_ops
 from fieldreports.operators import geography as geo
 from fieldreports.operators import privacy
 from fieldreports.operators.addresses import resolve_address as resolve_address_op
+from fieldreports.operators.joins import dimension
 from fieldreports.plans import delivery, quality, ranked, summary
 from fieldreports.plans import movement
 from fieldreports.plans.context import RunContext, materialize
@@ -154,7 +155,7 @@ class RankedOutputs:
         )
         sheets = self.sheets
         joined = rows.join(
-            F.broadcast(sheets),
+            dimension(sheets),
             (rows["sheet_kind"] == sheets["sheet_kind"]) & (rows["level"] == sheets["sheet_level"])
             & (rows["area"] == sheets["sheet_area"]),
             "inner",
@@ -163,7 +164,7 @@ class RankedOutputs:
             F.col("level").alias("_nl"), F.col("name").alias("_nn"), "artifact_name"
         )
         named = joined.join(
-            F.broadcast(names), (F.col("bundle_level") == F.col("_nl")) & (F.col("bundle_area") == F.col("_nn")), "inner"
+            dimension(names), (F.col("bundle_level") == F.col("_nl")) & (F.col("bundle_area") == F.col("_nn")), "inner"
         ).drop("_nl", "_nn")
         return named.withColumn("data_week", F.lit(self.ctx.data_week))
 

@@ -11,6 +11,7 @@ from fieldreports.jobs.call_plan import write_call_plan_report
 from fieldreports.jobs.facts import write_resolved_facts
 from fieldreports.jobs.ranked import RankedOutputs, persist_detail, write_ranked_report
 from fieldreports.operators import geography as geo
+from fieldreports.operators.joins import dimension
 from fieldreports.plans import call_plan as plan
 from fieldreports.plans import delivery
 from fieldreports.plans import ranked as ranked_plan
@@ -27,14 +28,14 @@ def _ranked_listing(manifest: DataFrame, names: DataFrame, messages: DataFrame)
         F.count(F.lit(1)).cast("int").alias("sheets"), F.sum("rows").cast("long").alias("rows")
     )
     named = bundles.join(
-        F.broadcast(names.where(F.col("report") == "ranked").select(
+        dimension(names.where(F.col("report") == "ranked").select(
             F.col("level").alias("bundle_level"), F.col("name").alias("bundle_area"), "artifact_name"
         )),
         ["bundle_level", "bundle_area"], "left",
     )
     sent = messages.select(F.col("level").alias("bundle_level"), F.col("area").alias("bundle_area"),
                            F.lit(True).alias("_sent")).distinct()
-    return named.join(F.broadcast(sent), ["bundle_level", "bundle_area"], "left").select(
+    return named.join(dimension(sent), ["bundle_level", "bundle_area"], "left").select(
         F.lit("ranked").alias("report"), F.col("bundle_level").alias("level"), F.col("bundle_area").alias("area"),
         "artifact_name", "sheets", "rows", F.coalesce("_sent", F.lit(False)).alias("has_message"),
     )
@@ -48,11 +49,11 @@ def _call_plan_listing(rows: DataFrame, names: DataFrame, messages: DataFrame) -
         F.col("level").alias("_nl"), F.col("name").alias("_nn"), "artifact_name"
     )
     named = keyed.join(
-        F.broadcast(plan_names), (F.col("level") == F.col("_nl")) & F.col("_name").eqNullSafe(F.col("_nn")), "left"
+        dimension(plan_names), (F.col("level") == F.col("_nl")) & F.col("_name").eqNullSafe(F.col("_nn")), "left"
     )
     sent = messages.select(F.col("level").alias("_ml"), F.col("area").alias("_ma"), F.lit(True).alias("_sent")).distinct()
     flagged = named.join(
-        F.broadcast(sent), (F.col("level") == F.col("_ml")) & F.col("_name").eqNullSafe(F.col("_ma")), "left"
+        dimension(sent), (F.col("level") == F.col("_ml")) & F.col("_name").eqNullSafe(F.col("_ma")), "left"
     )
     return flagged.select(
         F.lit("call_plan").alias("report"), "level", "area", "artifact_name", F.lit(1).alias("sheets"), "rows",
@@ -109,10 +110,10 @@ def _sample_areas(ctx: RunContext) -> DataFrame:
     ordinals = geo.area_ordinals(ctx.tables.zip_alignment, ctx.spec.unassigned)
     region = ordinals.where((F.col("level") == "region") & (F.col("ordinal") == 0)).select(F.col("name").alias("_r"))
     district = ordinals.where((F.col("level") == "district") & (F.col("ordinal") == 0)).join(
-        F.broadcast(region), F.col("parent") == F.col("_r"), "left_semi"
+        dimension(region), F.col("parent") == F.col("_r"), "left_semi"
     ).select(F.col("name").alias("_d"))
     territories = ordinals.where(F.col("level") == "territory").join(
-        F.broadcast(district), F.col("parent") == F.col("_d"), "left_semi"
+        dimension(district), F.col("parent") == F.col("_d"), "left_semi"
     )
     return (
         region.select(F.lit("region").alias("level"), F.col("_r").alias("area"))
@@ -135,7 +136,7 @@ def gate_run(spark: SparkSession, data_dir: str, options: RunOptions = RunOption
     if options.test_sample:
         sample = _sample_areas(ctx)
         manifest = manifest.join(
-            F.broadcast(sample.select(F.col("level").alias("bundle_level"), F.col("area").alias("bundle_area"))),
+            dimension(sample.select(F.col("level").alias("bundle_level"), F.col("area").alias("bundle_area"))),
             ["bundle_level", "bundle_area"], "left_semi",
         )
         messages = sample

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldreports.functions.text import utc_date
+from fieldreports.operators.joins import dimension
 from fieldreports.operators.weeks import age_of, ages_between
 from fieldreports.spec import ReportSpec
 
@@ -94,7 +95,7 @@ def quarantine(facts: DataFrame, products: DataFrame, prescribers: DataFrame) ->
     Products is a fixed dimension and is broadcast; prescribers grow with the
     data, so that lookup is a left join Spark plans by size.
     """
-    known_products = F.broadcast(products.select(F.col("product").alias("_p")).distinct())
+    known_products = dimension(products.select(F.col("product").alias("_p")).distinct())
     known_prescribers = prescribers.select(F.col("rel_id").alias("_r")).distinct()
     flagged = (
         facts.join(known_products, facts["product"] == F.col("_p"), "left")

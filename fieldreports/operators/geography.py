@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldreports.functions.text import zip5
+from fieldreports.operators.joins import dimension
 
 LEVELS = ("region", "district", "territory")
 GEO_COLUMNS = ("region", "reg_number", "district", "dist_number", "territory", "terr_number")
@@ -20,7 +21,7 @@ GEO_COLUMNS = ("region", "reg_number", "district", "dist_number", "territory", "
 def align_by_zip(prescribers: DataFrame, zip_alignment: DataFrame, unassigned: str = "*Unassigned",
                  keep: tuple[str, ...] = ()) -> DataFrame:
     """Region, district and territory of every prescriber from its ZIP; misses are unassigned."""
-    alignment = F.broadcast(
+    alignment = dimension(
         zip_alignment.select(F.col("zip").alias("_zip"), *GEO_COLUMNS)
     )
     keyed = prescribers.select("rel_id", zip5("zip").alias("zip5"), *keep)
@@ -116,4 +117,4 @@ def fan_out(df: DataFrame, areas: DataFrame, levels: tuple[str, ...] = LEVELS) -
     broadcast as a left-semi filter.  The explode is a narrow, per-row step.
     """
     exploded = df.select("*", F.inline(area_struct_array(levels)))
-    return exploded.join(F.broadcast(areas.select("level", "area").distinct()), ["level", "area"], "left_semi")
+    return exploded.join(dimension(areas.select("level", "area").distinct()), ["level", "area"], "left_semi")

@@ -25,6 +25,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldreports.operators.joins import dimension
 from fieldreports.session import checkpoint_root
 
 _SEG = "_segment"
@@ -60,7 +61,7 @@ def _with_offsets(
         *extra,
     )
     conds = [local[_SEG] == offsets["_o_seg"]] + [local[g].eqNullSafe(offsets[f"_o_{g}"]) for g in groups]
-    joined = local.join(F.broadcast(offsets), reduce(lambda a, b: a & b, conds), "inner")
+    joined = local.join(dimension(offsets), reduce(lambda a, b: a & b, conds), "inner")
     return joined.withColumn(out, value + F.col("_offset")).drop(
         "_offset", _SEG, "_o_seg", *[f"_o_{g}" for g in groups]
     )

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldreports.functions.text import date_label, parse_yyyymmdd, yyyymm
+from fieldreports.operators.joins import dimension
 
 DATA_WEEK_NUMBER = 52
 
@@ -108,7 +109,7 @@ def month_relabel(headers: DataFrame, months: DataFrame, count: int = 12) -> Dat
     )
     ordered = ordered_report_months(months)
     joined = parsed.join(
-        F.broadcast(ordered), (F.lit(count) - F.col("_idx") + F.lit(1)) == ordered["position"], "left"
+        dimension(ordered), (F.lit(count) - F.col("_idx") + F.lit(1)) == ordered["position"], "left"
     )
     return joined.select(
         "n",

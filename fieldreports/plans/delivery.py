@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fieldreports.functions.text import clean_email, fill_placeholders, safe_name, strip_newlines
 from fieldreports.operators import geography as geo
+from fieldreports.operators.joins import dimension
 from fieldreports.operators.weeks import current_data_week
 from fieldreports.plans.context import RunContext
 from fieldreports.sources.roster import latest_roster_file, load_roster
@@ -94,7 +95,7 @@ def recipients_by_level(ctx: RunContext) -> DataFrame:
         "email",
     ).where(F.col("_level").isNotNull())
     joined = areas.join(
-        F.broadcast(owners), (areas["level"] == owners["_level"]) & (areas["number"] == owners["_code"]), "left"
+        dimension(owners), (areas["level"] == owners["_level"]) & (areas["number"] == owners["_code"]), "left"
     )
     is_region = F.col("level") == "region"
     return joined.select(
@@ -114,7 +115,7 @@ def render_messages(ctx: RunContext) -> DataFrame:
         "level", F.col("name").alias("area")
     ).distinct()
     templates = ctx.tables.mail_templates.select(F.col("level").alias("_t"), "subject_template", "body_template")
-    joined = areas.join(F.broadcast(templates), areas["level"] == templates["_t"], "inner")
+    joined = areas.join(dimension(templates), areas["level"] == templates["_t"], "inner")
     week = F.lit(ctx.data_week_label)
 
     def fill(col: str) -> Column:
@@ -139,7 +140,7 @@ def ranked_outbox(ctx: RunContext) -> DataFrame:
     recipients = recipients_by_level(ctx).where(F.col("to").isNotNull()).drop("number")
     messages = recipients.join(render_messages(ctx), ["level", "area"], "inner")
     named = messages.join(
-        F.broadcast(_ranked_artifacts(ctx)),
+        dimension(_ranked_artifacts(ctx)),
         (messages["level"] == F.col("_al")) & (messages["area"] == F.col("_an")),
         "inner",
     )
@@ -163,10 +164,10 @@ def redirect_recipients(ctx: RunContext) -> DataFrame:
         F.col("name").alias("_region")
     )
     first_district = ordinals.where((F.col("level") == "district") & (F.col("ordinal") == 0)).join(
-        F.broadcast(first_region), F.col("parent") == F.col("_region"), "left_semi"
+        dimension(first_region), F.col("parent") == F.col("_region"), "left_semi"
     ).select(F.col("name").alias("_district"))
     first_territory = ordinals.where((F.col("level") == "territory") & (F.col("ordinal") == 0)).join(
-        F.broadcast(first_district), F.col("parent") == F.col("_district"), "left_semi"
+        dimension(first_district), F.col("parent") == F.col("_district"), "left_semi"
     )
     sample = (
         ordinals.where(F.col("level") == "region").select("level", F.col("name").alias("area"))
@@ -176,7 +177,7 @@ def redirect_recipients(ctx: RunContext) -> DataFrame:
     )
     messages = sample.join(render_messages(ctx), ["level", "area"], "inner")
     named = messages.join(
-        F.broadcast(_ranked_artifacts(ctx)),
+        dimension(_ranked_artifacts(ctx)),
         (messages["level"] == F.col("_al")) & (messages["area"] == F.col("_an")),
         "inner",
     )
@@ -201,7 +202,7 @@ def recipients_by_geo_id(ctx: RunContext) -> DataFrame:
     first = current_roster(ctx).where(F.col("geo_id").isNotNull()).groupBy("geo_id").agg(
         F.min_by("email", "line_no").alias("email")
     )
-    joined = areas.join(F.broadcast(first), areas["number"] == first["geo_id"], "left")
+    joined = areas.join(dimension(first), areas["number"] == first["geo_id"], "left")
     cleaned = clean_email("email")
     plan = joined.select("level", "area", "number", F.when(cleaned.isNotNull(), F.array(cleaned)).alias("to"))
     national = current_data_week(ctx.tables.week_calendar).select(
@@ -223,9 +224,9 @@ def call_plan_outbox(ctx: RunContext) -> DataFrame:
         F.col("level").alias("_al"), F.col("name").alias("_an"), F.col("artifact_name").alias("attachment")
     )
     named = recipients.join(
-        F.broadcast(names), (recipients["level"] == F.col("_al")) & recipients["area"].eqNullSafe(F.col("_an")), "inner"
+        dimension(names), (recipients["level"] == F.col("_al")) & recipients["area"].eqNullSafe(F.col("_an")), "inner"
     ).withColumn("_template", F.lit("call_plan"))
-    with_text = named.join(F.broadcast(template), "_template", "inner")
+    with_text = named.join(dimension(template), "_template", "inner")
     return with_text.where(F.col("level").isin(*spec.call_plan_message_levels)).select(
         F.lit(ctx.data_week).alias("data_week"), "level", "area", "subject", "body", "to",
         _empty().alias("cc"), "attachment",

@@ -16,6 +16,7 @@ from fieldreports.operators import geography as geo
 from fieldreports.operators import metrics
 from fieldreports.operators import privacy
 from fieldreports.operators.addresses import resolve_address
+from fieldreports.operators.joins import dimension
 from fieldreports.operators.ordering import row_number_within
 from fieldreports.plans.context import RunContext, materialize
 
@@ -140,7 +141,7 @@ def bundle_sheets(ctx: RunContext, ntw_areas: DataFrame) -> DataFrame:
         F.col("level").alias("_l"), F.col("area").alias("_a"), F.lit(True).alias("has_ntw")
     ).distinct()
     flagged = areas.join(
-        F.broadcast(has_ntw), (areas["level"] == has_ntw["_l"]) & (areas["name"] == has_ntw["_a"]), "left"
+        dimension(has_ntw), (areas["level"] == has_ntw["_l"]) & (areas["name"] == has_ntw["_a"]), "left"
     ).select("level", "name", F.coalesce("has_ntw", F.lit(False)).alias("has_ntw"))
     own = flagged.select(
         F.col("level").alias("bundle_level"), F.col("name").alias("bundle_area"), F.lit(1).alias("sheet_no"),
@@ -174,7 +175,7 @@ def report_bundles(sheets: DataFrame, main_rows: DataFrame, ntw_rows: DataFrame)
         ntw_rows.select(F.lit("new_writers").alias("sheet_kind"), "level", "area", "row_no", "rel_id")
     )
     joined = rows.join(
-        F.broadcast(sheets),
+        dimension(sheets),
         (rows["sheet_kind"] == sheets["sheet_kind"])
         & (rows["level"] == sheets["sheet_level"])
         & (rows["area"] == sheets["sheet_area"]),
@@ -213,7 +214,7 @@ def sunset_writers(ctx: RunContext) -> DataFrame:
 
     t = ctx.tables
     retired = t.products.where(F.col("discontinued_on") <= F.lit(ctx.data_week)).select("product").distinct()
-    this_week = facts_in_ages(ctx.facts, ctx.data_week, 0, 0).join(F.broadcast(retired), "product", "left_semi")
+    this_week = facts_in_ages(ctx.facts, ctx.data_week, 0, 0).join(dimension(retired), "product", "left_semi")
     per = this_week.groupBy("rel_id").agg(
         F.sum(F.coalesce("trx", F.lit(0.0))).alias("retired_trx_this_week")
     ).where(F.col("retired_trx_this_week") > 0)

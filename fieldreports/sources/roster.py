@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from fieldreports.operators.joins import dimension
 
 MAX_FIELDS = 32
 CSV_OPTIONS = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -54,14 +55,14 @@ def _fields(line: str) -> list:
 
 def load_roster(roster_exports: DataFrame, current: DataFrame, header_line: int = 11) -> DataFrame:
     """Records of the current export under its header, every value kept as text."""
-    lines = roster_exports.join(F.broadcast(current.select("file_name")), "file_name", "left_semi")
+    lines = roster_exports.join(dimension(current.select("file_name")), "file_name", "left_semi")
     header = lines.where(F.col("line_no") == header_line).select(
         F.col("file_name").alias("_hf"), _fields("line").alias("_header")
     )
     records = lines.where((F.col("line_no") > header_line) & (F.length("line") > 0)).select(
         "file_name", "line_no", _fields("line").alias("_fields")
     ).dropDuplicates(["file_name", "line_no"])
-    joined = records.join(F.broadcast(header), records["file_name"] == header["_hf"], "inner")
+    joined = records.join(dimension(header), records["file_name"] == header["_hf"], "inner")
     cols = []
     for title, name in ROSTER_FIELDS:
         pos = F.array_position(F.col("_header"), F.lit(title)).cast("int")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fieldreports.operators.joins import check_dimension
 from fieldreports.sources.schemas import SCHEMAS
 
 
@@ -53,7 +54,12 @@ def conform_schema(df: DataFrame, schema: StructType, renames: dict[str, str] |
 
 
 class Tables:
-    """Lazily loaded inputs of one data folder."""
+    """Lazily loaded inputs of one data folder.
+
+    Fixed dimensions (alignment, products, rosters, templates) are counted when
+    first loaded, so the broadcast hints on them and on tables derived from
+    them stay behind a size check.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
@@ -80,11 +86,11 @@ class Tables:
 
     @cached_property
     def zip_alignment(self) -> DataFrame:
-        return self.table("zip_alignment")
+        return check_dimension(self.table("zip_alignment"))
 
     @cached_property
     def products(self) -> DataFrame:
-        return self.table("products")
+        return check_dimension(self.table("products"))
 
     @cached_property
     def week_calendar(self) -> DataFrame:
@@ -96,15 +102,15 @@ class Tables:
 
     @cached_property
     def roster_alignment(self) -> DataFrame:
-        return self.table("roster_alignment")
+        return check_dimension(self.table("roster_alignment"))
 
     @cached_property
     def roster_exports(self) -> DataFrame:
-        return self.table("roster_exports")
+        return check_dimension(self.table("roster_exports"))
 
     @cached_property
     def mail_templates(self) -> DataFrame:
-        return self.table("mail_templates")
+        return check_dimension(self.table("mail_templates"))
 
 
 def load_tables(spark: SparkSession, data_dir: str) -> Tables:
