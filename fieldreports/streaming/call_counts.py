@@ -19,10 +19,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from fieldreports.operators.calls import call_window
 from fieldreports.spec import ReportSpec
-from fieldreports.streaming.sources import read_stream, stream_locations
+from fieldreports.streaming.sources import is_directory, read_stream, stream_locations
 
 CALL_FIELDS = ("call_id", "account_id", "call_status", "call_date_time")
 
@@ -84,8 +85,16 @@ def run_stream(spark: SparkSession, data_dir: str, data_week: dt.date, spec: Rep
     return counts_table
 
 
+COUNT_SEGMENT_SCHEMA = StructType([
+    StructField("account_id", StringType()), StructField("calls", LongType()), StructField("batch_id", LongType()),
+])
+
+
 def read_counts(spark: SparkSession, counts_table: str) -> DataFrame:
     """Each account's count from its newest segment; accounts at zero are left out."""
-    segments = spark.read.option("basePath", counts_table).parquet(counts_table)
+    if is_directory(spark, counts_table):
+        segments = spark.read.schema(COUNT_SEGMENT_SCHEMA).option("basePath", counts_table).parquet(counts_table)
+    else:
+        segments = spark.createDataFrame([], COUNT_SEGMENT_SCHEMA)
     latest = segments.groupBy("account_id").agg(F.max_by("calls", "batch_id").alias("calls"))
     return latest.where(F.col("calls") > 0).select("account_id", F.col("calls").cast("long").alias("calls"))

@@ -18,9 +18,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType, TimestampType
 
 from fieldreports.operators.weeks import age_of
-from fieldreports.streaming.sources import read_stream, stream_locations
+from fieldreports.sources.schemas import RX_WEEKLY
+from fieldreports.streaming.sources import is_directory, read_stream, stream_locations
 
 _CARRIED = ("rel_id", "outlet_id", "product", "week_ending", "trx", "nrx")
 
@@ -60,9 +62,17 @@ def run_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     return table
 
 
+SEGMENT_SCHEMA = StructType([*RX_WEEKLY.fields[:1], *[f for f in RX_WEEKLY.fields if f.name in _CARRIED],
+                             StructField("loaded_at", TimestampType()), StructField("version_count", IntegerType()),
+                             StructField("batch_id", LongType())])
+
+
 def read_resolved(spark: SparkSession, table: str, data_week: dt.date) -> DataFrame:
     """The resolved facts: each record's newest version across all segments, with its age."""
-    segments = spark.read.option("basePath", table).parquet(table)
+    if is_directory(spark, table):
+        segments = spark.read.schema(SEGMENT_SCHEMA).option("basePath", table).parquet(table)
+    else:
+        segments = spark.createDataFrame([], SEGMENT_SCHEMA)
     latest = segments.groupBy("record_id").agg(
         F.max_by(F.struct(*_CARRIED, "loaded_at", "version_count"),
                  F.struct("loaded_at", "version_count")).alias("_r")

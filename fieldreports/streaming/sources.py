@@ -10,7 +10,8 @@ from fieldreports.session import checkpoint_root, output_root
 from fieldreports.sources.schemas import SCHEMAS
 
 
-def _is_directory(spark: SparkSession, path: str) -> bool:
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is an existing folder on the cluster's file system."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -23,7 +24,7 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_tri
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = f"{data_dir.rstrip('/')}/{name}.parquet"
-    if _is_directory(spark, path):
+    if is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
@@ -31,10 +32,12 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_tri
 def stream_locations(spark: SparkSession, data_dir: str, name: str, out_dir: str | None = None) -> tuple[str, str]:
     """(table folder, checkpoint folder) of a stream over one source folder.
 
-    Both are keyed by the source path, so a restart over the same source
-    resumes from its checkpoint and a different source never mixes in.
+    The table is keyed by the source path, so a different source never mixes
+    in; the checkpoint is keyed by the table, so a restart writing the same
+    table resumes from its checkpoint and a new table starts afresh.
     """
     key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
     table = f"{output_root(spark, out_dir)}/streams/{key}/{name}"
-    checkpoint = f"{checkpoint_root(spark)}/streams/{key}/{name}"
+    table_key = hashlib.sha1(table.encode()).hexdigest()[:16]
+    checkpoint = f"{checkpoint_root(spark)}/streams/{table_key}/{name}"
     return table, checkpoint
