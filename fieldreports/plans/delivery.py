@@ -90,6 +90,7 @@ def recipients_by_level(ctx: RunContext) -> DataFrame:
     ).distinct()
     owners = first_match(ctx.tables.roster_alignment).select(
         F.when(F.col("level") == "Terr", F.lit("territory")).when(F.col("level") == "Dist", F.lit("district"))
+        .when(F.col("level") == "REGN", F.lit("region"))
         .alias("_level"),
         F.col("code").alias("_code"),
         "email",
@@ -98,11 +99,14 @@ def recipients_by_level(ctx: RunContext) -> DataFrame:
         dimension(owners), (areas["level"] == owners["_level"]) & (areas["number"] == owners["_code"]), "left"
     )
     is_region = F.col("level") == "region"
+    region_to = _strings(spec.region_to)
+    if spec.region_owner_from_roster:
+        region_to = F.when(F.col("email").isNotNull(), F.array(F.col("email"))).otherwise(region_to)
     return joined.select(
         "level",
         "area",
         "number",
-        F.when(is_region, _strings(spec.region_to))
+        F.when(is_region, region_to)
         .when(F.col("email").isNotNull(), F.array(F.col("email")))
         .alias("to"),
         F.when(is_region, _strings(spec.region_cc)).otherwise(_empty()).alias("cc"),

@@ -100,10 +100,18 @@ NTW_COLUMNS = (
 )
 
 
+def listable_prescribers(ctx: RunContext) -> DataFrame:
+    """Prescribers a list may name: everyone, or under 'strict' everyone but restricted ones."""
+    people = ctx.tables.prescribers
+    if ctx.spec.policy == "strict":
+        people = people.where(~F.col("pdrp_indicator").eqNullSafe(F.lit("Y")))
+    return people
+
+
 def new_writer_geography(ctx: RunContext) -> DataFrame:
     """New writers present in the prescriber master, with their geography."""
     t = ctx.tables
-    aligned = geo.align_by_zip(t.prescribers, t.zip_alignment, ctx.spec.unassigned)
+    aligned = geo.align_by_zip(listable_prescribers(ctx), t.zip_alignment, ctx.spec.unassigned)
     return metrics.new_writers(ctx.weeks, ctx.spec).join(aligned, "rel_id", "inner").select(
         "rel_id", "region", "district", "territory", "focal_trx_this_week"
     )
@@ -218,6 +226,6 @@ def sunset_writers(ctx: RunContext) -> DataFrame:
     per = this_week.groupBy("rel_id").agg(
         F.sum(F.coalesce("trx", F.lit(0.0))).alias("retired_trx_this_week")
     ).where(F.col("retired_trx_this_week") > 0)
-    aligned = geo.align_by_zip(t.prescribers, t.zip_alignment, ctx.spec.unassigned)
+    aligned = geo.align_by_zip(listable_prescribers(ctx), t.zip_alignment, ctx.spec.unassigned)
     placed = geo.fan_out(per.join(aligned, "rel_id", "inner"), report_areas(ctx), tuple(ctx.spec.ranked_levels))
     return placed.select("level", "area", "rel_id", "retired_trx_this_week")

@@ -42,11 +42,17 @@ class ReportSpec:
     # Name used for ZIPs that belong to no territory.
     unassigned: str = "*Unassigned"
     # 'reference' masks ranks and TRx of restricted prescribers; 'strict'
-    # also blanks share and trends and lists only eligible prescribers.
+    # also blanks share and trends, lists only eligible prescribers, blanks
+    # call-plan TRx of restricted plan rows before sorting, and leaves
+    # restricted prescribers off the new-writer and retired-product lists.
     policy: str = "reference"
     # Workbook naming and delivery.
     artifact_prefix: str = "Field"
+    # Region bundles go to region_to with region_cc copies.  With
+    # region_owner_from_roster the roster alignment's 'REGN' owner is used
+    # instead when there is one, and region_to is the fallback.
     region_to: tuple[str, ...] = ("region-reports@example.com",)
+    region_owner_from_roster: bool = False
     region_cc: tuple[str, ...] = ("sales-ops@example.com",)
     national_to: tuple[str, ...] = ("pcp-national@example.com", "sales-ops@example.com")
     testers: tuple[str, ...] = ("tester1@example.com", "tester2@example.com")

@@ -187,3 +187,36 @@ def test_plans_have_no_python_udf_or_cartesian_product(spark, job):
     text = _plan_text(getattr(ranked_jobs, job)(spark, folder("sf0.001")))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in text
+
+
+def test_strict_policy_hides_restricted_plan_figures_and_lists(spark):
+    from fieldreports.plans import call_plan as plan_ops
+    from fieldreports.spec import DEFAULT_SPEC
+
+    data = folder("odd")
+    strict = RunContext(spark, data, DEFAULT_SPEC.with_(policy="strict"))
+    rows = plan_ops.call_plan_report(strict).where("level = 'national'")
+    assert rows.where("pdrp = 'Y' AND (trx IS NOT NULL OR last_rx_week IS NOT NULL)").count() == 0
+    last_writer = rows.where("trx IS NOT NULL").agg(F.max("row_no")).first()[0]
+    first_blank_flagged = rows.where("pdrp = 'Y'").agg(F.min("row_no")).first()[0]
+    if last_writer is not None and first_blank_flagged is not None:
+        assert first_blank_flagged > last_writer
+    ntw = ranked_plan.new_writer_sheets(strict)
+    assert ntw.where("pdrp_indicator = 'Y'").count() == 0
+    assert ranked_plan.sunset_writers(strict).join(
+        strict.tables.prescribers.where("pdrp_indicator = 'Y'"), "rel_id", "left_semi").count() == 0
+
+
+def test_region_owner_from_roster_falls_back_to_fixed_list(spark):
+    from fieldreports.plans import delivery as delivery_ops
+    from fieldreports.spec import DEFAULT_SPEC
+
+    data = folder("sf0.001")
+    ctx = RunContext(spark, data, DEFAULT_SPEC.with_(region_owner_from_roster=True))
+    regions = {r.area: r.to for r in delivery_ops.recipients_by_level(ctx).where("level = 'region'").collect()}
+    owners = {r.code: r.email for r in delivery_ops.first_match(ctx.tables.roster_alignment).where("level = 'REGN'").collect()}
+    numbers = {r.name: r.number for r in ctx.tables.zip_alignment.select(
+        F.col("region").alias("name"), F.col("reg_number").alias("number")).distinct().collect()}
+    for area, to in regions.items():
+        owner = owners.get(numbers[area])
+        assert to == ([owner] if owner else list(DEFAULT_SPEC.region_to))
