@@ -134,12 +134,12 @@ class RankedOutputs:
     """Sheet rows, sheet list, bundles and manifest of one week, each computed once."""
 
     def __init__(self, ctx: RunContext, detail: DataFrame):
-        # Sheet rows are numbered from checkpointed segments, so reusing them
-        # recomputes only a window and a small join; the sheet list is tiny
-        # and checkpointed so every use sees the same sheet numbers.
+        # Sheet rows feed the written rows (range sampling and write), the
+        # manifest and the sheet list; checkpointing them once is cheaper than
+        # recomputing their numbering for each use.
         self.ctx = ctx
-        self.main = ranked.ranked_sheets(ctx, detail)
-        self.ntw = ranked.new_writer_sheets(ctx)
+        self.main = materialize(ranked.ranked_sheets(ctx, detail))
+        self.ntw = materialize(ranked.new_writer_sheets(ctx))
         self.sheets = materialize(ranked.bundle_sheets(ctx, self.ntw.select("level", "area")))
 
     def bundles(self) -> DataFrame:

@@ -5,19 +5,21 @@ row per postal code), the area lists derived from it, products, the calendar,
 mail templates, roster lines, and offset tables of the ordering operator
 (at most partitions-plus-groups rows).  None grows with the facts.
 
-``check_dimension`` counts a dimension table when a run first loads it.  If
-one is larger than ``DIMENSION_ROW_LIMIT``, hints are switched off for the
-session and Spark falls back to its own choice (adaptive execution still
-broadcasts sides it measures as small at run time, and shuffles the rest).
+``check_dimension`` measures a dimension table's files when a run first loads
+it (a file-system call, no Spark job).  If one is larger than
+``DIMENSION_BYTE_LIMIT``, hints are switched off for the session and Spark
+falls back to its own choice (adaptive execution still broadcasts sides it
+measures as small at run time, and shuffles the rest).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HINTS_CONF = "spark.fieldreports.broadcastDimensions"
-DIMENSION_ROW_LIMIT = 2_000_000
+# Largest compressed size of a dimension table whose derived tables are broadcast.
+DIMENSION_BYTE_LIMIT = 64 * 1024 * 1024
 
 
 def dimension(df: DataFrame) -> DataFrame:
@@ -27,8 +29,16 @@ def dimension(df: DataFrame) -> DataFrame:
     return F.broadcast(df)
 
 
-def check_dimension(df: DataFrame, limit: int = DIMENSION_ROW_LIMIT) -> DataFrame:
-    """Count a dimension table and switch hints off for the session if it is too large."""
-    if df.count() > limit:
+def path_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path`` on the cluster's file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hpath).getLength())
+
+
+def check_dimension(df: DataFrame, path: str, limit: int = DIMENSION_BYTE_LIMIT) -> DataFrame:
+    """Measure a dimension table's files and switch hints off for the session if it is too large."""
+    if path_bytes(df.sparkSession, path) > limit:
         df.sparkSession.conf.set(HINTS_CONF, "false")
     return df

@@ -47,12 +47,12 @@ def prescriber_totals(ctx: RunContext) -> DataFrame:
 def ranked_detail(ctx: RunContext) -> DataFrame:
     """Per-prescriber metrics every ranked sheet reads; nothing is masked here.
 
-    The prescriber-level table is checkpointed before ranking so the fact
-    aggregation runs once even though ranks and detail both read it.
+    Ranks and detail both read the prescriber totals, which are recomputed
+    cheaply from the checkpointed prescriber-week sums rather than from facts.
     """
     t = ctx.tables
     aligned = geo.align_by_zip(t.prescribers, t.zip_alignment, ctx.spec.unassigned, keep=(*IDENTITY, "npi"))
-    base = materialize(aligned.join(prescriber_totals(ctx), "rel_id", "inner"))
+    base = aligned.join(prescriber_totals(ctx), "rel_id", "inner")
     ranks = metrics.geo_ranks(base.select("rel_id", "focal_trx", *geo.LEVELS))
     detail = base.join(ranks, "rel_id", "left").withColumn("data_week", F.lit(ctx.data_week))
     return detail.select(*detail_columns(ctx.months))

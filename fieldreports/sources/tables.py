@@ -56,15 +56,18 @@ def conform_schema(df: DataFrame, schema: StructType, renames: dict[str, str] |
 class Tables:
     """Lazily loaded inputs of one data folder.
 
-    Fixed dimensions (alignment, products, rosters, templates) are counted when
-    first loaded, so the broadcast hints on them and on tables derived from
-    them stay behind a size check.
+    Fixed dimensions (alignment, products, rosters, templates) are measured
+    when first loaded, so the broadcast hints on them and on tables derived
+    from them stay behind a size check.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
 
+    def path(self, name: str) -> str:
+        return f"{self.data_dir.rstrip('/')}/{name}.parquet"
+
     def table(self, name: str) -> DataFrame:
         return scan_table(self.spark, self.data_dir, name)
 
@@ -86,11 +89,11 @@ class Tables:
 
     @cached_property
     def zip_alignment(self) -> DataFrame:
-        return check_dimension(self.table("zip_alignment"))
+        return check_dimension(self.table("zip_alignment"), self.path("zip_alignment"))
 
     @cached_property
     def products(self) -> DataFrame:
-        return check_dimension(self.table("products"))
+        return check_dimension(self.table("products"), self.path("products"))
 
     @cached_property
     def week_calendar(self) -> DataFrame:
@@ -102,15 +105,15 @@ class Tables:
 
     @cached_property
     def roster_alignment(self) -> DataFrame:
-        return check_dimension(self.table("roster_alignment"))
+        return check_dimension(self.table("roster_alignment"), self.path("roster_alignment"))
 
     @cached_property
     def roster_exports(self) -> DataFrame:
-        return check_dimension(self.table("roster_exports"))
+        return check_dimension(self.table("roster_exports"), self.path("roster_exports"))
 
     @cached_property
     def mail_templates(self) -> DataFrame:
-        return check_dimension(self.table("mail_templates"))
+        return check_dimension(self.table("mail_templates"), self.path("mail_templates"))
 
 
 def load_tables(spark: SparkSession, data_dir: str) -> Tables:
