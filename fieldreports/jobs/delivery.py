@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fieldreports.functions.text import clean_email as clean_email_expr
 from fieldreports.jobs.sql_parts import AREAS, DATA_WEEK

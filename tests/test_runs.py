@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
 from fieldreports.jobs import run
 from tests.conftest import folder
 
