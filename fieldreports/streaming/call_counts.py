@@ -72,7 +72,7 @@ def upsert_counts(spark: SparkSession, calls_table: str, counts_table: str, data
 def run_stream(spark: SparkSession, data_dir: str, data_week: dt.date, spec: ReportSpec,
                out_dir: str | None = None, max_files_per_trigger: int | None = None) -> str:
     """Process every call record available now, then stop; returns the count table folder."""
-    calls_table, checkpoint = stream_locations(spark, data_dir, "call_log", out_dir)
+    calls_table, checkpoint = stream_locations(spark, data_dir, "call_log", out_dir, companions=("_counts",))
     counts_table = calls_table + "_counts"
     records = read_stream(spark, data_dir, "call_log", max_files_per_trigger).select(*CALL_FIELDS)
     query = (

@@ -49,3 +49,13 @@ def test_call_stream_matches_batch_and_survives_restart(spark, out_dir):
     assert canon_rows(got.collect()) == canon_rows(batch.collect())
     again = streams.stream_call_counts(spark, data, out_dir, max_files_per_trigger=1)
     assert canon_rows(again.collect()) == canon_rows(batch.collect())
+
+
+def test_table_generation_is_stable_per_table_and_fresh_for_new_ones(spark):
+    from fieldreports.streaming.sources import table_generation
+
+    root = tempfile.mkdtemp(prefix="stream-out-")
+    first = table_generation(spark, f"{root}/a")
+    assert table_generation(spark, f"{root}/a") == first
+    assert table_generation(spark, f"{root}/b") != first
+    assert any(name.startswith("_generation_") for name in os.listdir(f"{root}/a"))
