@@ -78,7 +78,7 @@ def split_privacy(spark: SparkSession, data_dir: str, spec: ReportSpec = DEFAULT
 
 def mask_restricted(spark: SparkSession, data_dir: str, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
     ctx, detail = _detail(spark, data_dir, spec)
-    masked = privacy.mask_restricted(privacy.split_privacy(detail), ctx.months, "reference")
+    masked = privacy.mask_restricted(privacy.split_privacy(detail), ctx.months, "standard")
     return masked.select(
         "rel_id", "privacy", "region_rank", "district_rank", "terr_rank", "share", "trend", "trend_market",
         "focal_trx_this_week", "focal_trx", "market_trx", *[f"focal_{m}" for m in ctx.months],
@@ -97,9 +97,9 @@ def attach_calls(spark: SparkSession, data_dir: str, spec: ReportSpec = DEFAULT_
 
 
 def ranked_sheets(spark: SparkSession, data_dir: str, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
-    """Main-sheet rows of every region, district and territory under the reference policy."""
+    """Main-sheet rows of every region, district and territory under the standard policy."""
     ctx, detail = _detail(spark, data_dir, spec)
-    return ranked.ranked_sheets(ctx, detail, "reference")
+    return ranked.ranked_sheets(ctx, detail, "standard")
 
 
 def ranked_sheets_strict(spark: SparkSession, data_dir: str, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
@@ -272,7 +272,7 @@ _SHEET_COLUMNS = (
     "tier, share, trend, trend_market, focal_trx_this_week, focal_trx, market_trx, " + MONTH_COLUMNS + ", npi, data_week"
 )
 
-RANKED_SHEETS_SQL = "WITH " + RANKED_CHAIN + ",\n" + sheet_rows("reference") + f"""
+RANKED_SHEETS_SQL = "WITH " + RANKED_CHAIN + ",\n" + sheet_rows("standard") + f"""
 SELECT {_SHEET_COLUMNS} FROM sheet_rows"""
 
 RANKED_SHEETS_STRICT_SQL = "WITH " + RANKED_CHAIN + ",\n" + sheet_rows("strict") + f"""
@@ -308,7 +308,7 @@ SELECT f.level, f.area, f.rel_id, f.retired_trx_this_week FROM (""" + fan("locat
 JOIN report_names r ON r.level = f.level AND r.area = f.area"""
 
 _BUNDLE_CHAIN = (
-    "WITH " + RANKED_CHAIN + ",\n" + sheet_rows("reference") + ",\n" + NEW_WRITERS_BODY + ",\n" + NTW_ROWS
+    "WITH " + RANKED_CHAIN + ",\n" + sheet_rows("standard") + ",\n" + NEW_WRITERS_BODY + ",\n" + NTW_ROWS
     + ",\n" + BUNDLE_SHEETS
 )
 

@@ -86,7 +86,7 @@ def ordered_report_months(report_months: DataFrame) -> DataFrame:
 
 
 def report_month_list(report_months: DataFrame) -> list[str]:
-    """Report months ascending; they name the monthly columns, so they reach the driver."""
+    """Report months ascending; they name the monthly columns, so these twelve values reach the Spark driver."""
     return [r["month"] for r in ordered_report_months(report_months).orderBy("position").collect()]
 
 

@@ -41,11 +41,11 @@ class ReportSpec:
     call_status: str = "Submitted"
     # Name used for ZIPs that belong to no territory.
     unassigned: str = "*Unassigned"
-    # 'reference' masks ranks and TRx of restricted prescribers; 'strict'
+    # 'standard' masks ranks and TRx of restricted prescribers; 'strict'
     # also blanks share and trends, lists only eligible prescribers, blanks
     # call-plan TRx of restricted plan rows before sorting, and leaves
     # restricted prescribers off the new-writer and retired-product lists.
-    policy: str = "reference"
+    policy: str = "standard"
     # Workbook naming and delivery.
     artifact_prefix: str = "Field"
     # Region bundles go to region_to with region_cc copies.  With

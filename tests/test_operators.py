@@ -144,9 +144,9 @@ def test_mask_blanks_only_restricted_rows(spark):
         "rel_id string, privacy string, region_rank int, district_rank int, terr_rank int, share double, trend string, "
         "focal_trx_this_week double, focal_trx double, market_trx double, focal_202607 double",
     )
-    ref = {r.rel_id: r for r in privacy.mask_restricted(df, months, "reference").collect()}
+    ref = {r.rel_id: r for r in privacy.mask_restricted(df, months, "standard").collect()}
     assert ref["v"] == df.where("rel_id = 'v'").collect()[0]
-    blanked = [ref["r"][c] for c in privacy.masked_columns(months, "reference")]
+    blanked = [ref["r"][c] for c in privacy.masked_columns(months, "standard")]
     assert blanked == [None] * len(blanked) and ref["r"].share == 0.5
     strict = privacy.mask_restricted(df, months, "strict").where("rel_id = 'r'").collect()[0]
     assert strict.share is None and strict.trend is None

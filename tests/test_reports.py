@@ -119,7 +119,7 @@ def test_months_sum_to_year_and_share_is_bounded(small_run):
     assert out_of_range == 0
 
 
-@pytest.mark.parametrize("policy", ["reference", "strict"])
+@pytest.mark.parametrize("policy", ["standard", "strict"])
 def test_masked_values_never_show(small_run, policy):
     ctx, detail = small_run
     sheets = ranked_plan.ranked_sheets(ctx, detail, policy)
