@@ -376,6 +376,11 @@ def lapsed_writers(spark: SparkSession, data_dir: str, spec: ReportSpec = DEFAUL
     return movement.lapsed_writers(RunContext(spark, data_dir, spec))
 
 
+def writer_sources(spark: SparkSession, data_dir: str, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """New writers of the week with whether they were called, planned or neither."""
+    return movement.writer_sources(RunContext(spark, data_dir, spec))
+
+
 def _prior_totals(lo: int, hi: int, name: str) -> str:
     return f"""{name} AS (
   SELECT rel_id, sum(CASE WHEN is_focal THEN coalesce(trx, 0) ELSE 0 END) AS focal_trx
@@ -406,3 +411,11 @@ SELECT p.rel_id, a.territory, p.prior_trx, p.recent_trx, strftime(p.last_week, '
   p.rel_id IN (SELECT rel_id FROM call_plan WHERE rel_id IS NOT NULL) AS planned
 FROM per p JOIN aligned a USING (rel_id) JOIN prescribers x ON x.rel_id = p.rel_id
 WHERE p.prior_trx > 0 AND p.recent_trx <= 0 AND x.pdrp_indicator IS NULL"""
+
+WRITER_SOURCES_SQL = "WITH " + BASKET + ",\n" + ALIGNED + ",\n" + NEW_WRITERS_BODY + ",\n" + CALLS + """
+SELECT n.rel_id, n.territory, n.focal_trx_this_week,
+  n.rel_id IN (SELECT rel_id FROM call_plan WHERE rel_id IS NOT NULL) AS planned, c.calls,
+  CASE WHEN c.calls IS NOT NULL THEN 'called'
+       WHEN n.rel_id IN (SELECT rel_id FROM call_plan WHERE rel_id IS NOT NULL) THEN 'planned'
+       ELSE 'unreached' END AS source
+FROM new_writers n LEFT JOIN call_counts c ON c.account_id = n.rel_id"""

@@ -13,6 +13,7 @@ from fieldreports.operators import geography as geo
 from fieldreports.operators import metrics
 from fieldreports.operators.privacy import privacy_class
 from fieldreports.plans.context import RunContext
+from fieldreports.plans.ranked import new_writer_geography
 
 
 def _territory_ranks(ctx: RunContext, aligned: DataFrame, out: str) -> DataFrame:
@@ -91,3 +92,20 @@ def call_response(ctx: RunContext) -> DataFrame:
         "terr", "called", "prescribers", "recent_trx", "prior_trx",
         metrics.trend_label(F.col("recent_trx"), F.col("prior_trx"), spec).alias("trend"),
     )
+
+
+def writer_sources(ctx: RunContext) -> DataFrame:
+    """This week's new writers with how the field reached them before the first script.
+
+    source is 'called' when the prescriber has a counted call in the 13-week
+    window, 'planned' when it is in the call plan but was not called, and
+    'unreached' otherwise.
+    """
+    counts = calls_ops.call_counts(ctx.tables.call_log, ctx.data_week, ctx.spec)
+    planned = ctx.tables.call_plan.select("rel_id", F.lit(True).alias("_planned")).dropDuplicates(["rel_id"])
+    rows = calls_ops.attach_calls(new_writer_geography(ctx), counts).join(planned, "rel_id", "left")
+    is_planned = F.coalesce("_planned", F.lit(False))
+    return rows.select(
+        "rel_id", "territory", "focal_trx_this_week", is_planned.alias("planned"), "calls",
+        F.when(F.col("calls").isNotNull(), "called").when(is_planned, "planned").otherwise("unreached").alias("source"),
+    )
