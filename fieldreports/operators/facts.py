@@ -115,18 +115,28 @@ def quarantine(facts: DataFrame, products: DataFrame, prescribers: DataFrame) ->
 
 
 def restatement_impact(rx_weekly: DataFrame) -> DataFrame:
-    """Per week of facts: restated records, their TRx change, latest restatement and lag."""
-    per_record = rx_weekly.groupBy("record_id").agg(
-        F.min_by(F.struct("trx"), "loaded_at").alias("_first"),
-        F.max_by(F.struct("trx", "week_ending"), "loaded_at").alias("_final"),
-        F.max("loaded_at").alias("final_loaded_at"),
-        F.count_distinct("loaded_at").alias("_versions"),
+    """Per week of facts: restated records, their TRx change, latest restatement and lag.
+
+    One shuffle on record_id and one sort by load time serve every window:
+    the first row of a record is its first version, and whole-record frames
+    give the final version's values and the number of distinct load times.
+    """
+    by_record = Window.partitionBy("record_id")
+    oldest_first = by_record.orderBy("loaded_at")
+    whole = oldest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    versions = rx_weekly.select(
+        "trx",
+        F.row_number().over(oldest_first).alias("_n"),
+        F.last("trx").over(whole).alias("_final_trx"),
+        F.last("week_ending").over(whole).alias("week_ending"),
+        F.last("loaded_at").over(whole).alias("final_loaded_at"),
+        F.size(F.collect_set("loaded_at").over(by_record)).alias("_versions"),
     )
-    restated = per_record.where(F.col("_versions") > 1).select(
-        F.col("_final.week_ending").alias("week_ending"),
-        (F.coalesce("_final.trx", F.lit(0.0)) - F.coalesce("_first.trx", F.lit(0.0))).alias("_change"),
+    restated = versions.where((F.col("_n") == 1) & (F.col("_versions") > 1)).select(
+        "week_ending",
+        (F.coalesce("_final_trx", F.lit(0.0)) - F.coalesce("trx", F.lit(0.0))).alias("_change"),
         "final_loaded_at",
-        F.datediff(utc_date("final_loaded_at"), F.col("_final.week_ending")).alias("_lag"),
+        F.datediff(utc_date("final_loaded_at"), F.col("week_ending")).alias("_lag"),
     )
     return restated.groupBy("week_ending").agg(
         F.count(F.lit(1)).alias("restated"),
