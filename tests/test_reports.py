@@ -233,3 +233,16 @@ def test_oversized_dimension_turns_broadcast_hints_off(spark):
     finally:
         spark.conf.set(HINTS_CONF, "true")
     assert "broadcast" in dimension(table)._jdf.queryExecution().logical().toString().lower()
+
+
+def test_weekly_read_prunes_weeks_and_columns(spark, out_dir):
+    from fieldreports.jobs.facts import write_resolved_facts
+    from fieldreports.operators.metrics import prescriber_weeks
+
+    first = RunContext(spark, folder("sf0.001"))
+    resolved = write_resolved_facts(first, out_dir)
+    ctx = RunContext(spark, folder("sf0.001"), facts=resolved, data_week=first.data_week)
+    text = prescriber_weeks(ctx.basket, ctx.data_week)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(week_ending" in text
+    assert "In(product, [" in text
+    assert "ReadSchema: struct<rel_id:string,product:string,trx:double,nrx:double>" in text
