@@ -41,13 +41,17 @@ def scan_jdbc(spark: SparkSession, url: str, table: str, partition_column: str,
 
 
 def conform_schema(df: DataFrame, schema: StructType, renames: dict[str, str] | None = None) -> DataFrame:
-    """Rename source columns and cast them to a declared schema, in its order."""
+    """Rename source columns and cast them to a declared schema, in its order.
+
+    Values that do not parse as the declared type become NULL instead of
+    failing the run; columns the source lacks are added as typed NULLs.
+    """
     renames = renames or {}
     source = {renames.get(c, c): c for c in df.columns}
     cols: list[Column] = []
     for f in schema.fields:
         if f.name in source:
-            cols.append(F.col(f"`{source[f.name]}`").cast(f.dataType).alias(f.name))
+            cols.append(F.col(f"`{source[f.name]}`").try_cast(f.dataType).alias(f.name))
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
     return df.select(*cols)

@@ -200,3 +200,15 @@ def test_month_headers_newest_first(spark):
     headers = spark.createDataFrame([(1, "INHAVIA C1"), (3, "INHAVIA c3")], "n int, header string")
     got = {r.n: r.label for r in month_relabel(headers, months, count=3).collect()}
     assert got == {1: "INHAVIA 202510", 3: "INHAVIA 202508"}
+
+
+def test_conform_schema_renames_casts_and_fills(spark):
+    from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+
+    from fieldreports.sources.tables import conform_schema
+
+    raw = spark.createDataFrame([("001", "7"), (None, "x")], "`terr number` string, tier string")
+    schema = StructType([StructField("terr_number", StringType()), StructField("tier", DoubleType()),
+                         StructField("district", StringType())])
+    got = conform_schema(raw, schema, {"terr number": "terr_number"}).collect()
+    assert [tuple(r) for r in got] == [("001", 7.0, None), (None, None, None)]
