@@ -16,6 +16,11 @@ offset:
 4. Per (segment, group) sizes or sums form a table of at most
    ``partitions + groups`` rows; a running total over segments gives each
    segment's offset, and that small table is broadcast back.
+
+Row numbers and running sums need a total order (end it with an id), so no
+block of equal keys can grow large.  Ranks keep tied rows together by
+definition: a single value shared by a very large number of rows in one
+group stays in one task.
 """
 
 from __future__ import annotations
