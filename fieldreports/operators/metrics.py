@@ -106,7 +106,7 @@ def geo_ranks(aligned: DataFrame, levels: tuple[str, ...] = LEVELS) -> DataFrame
     writers = aligned.where(F.col("focal_trx") > 0).select(
         "rel_id", "focal_trx", F.inline(area_struct_array(levels))
     )
-    ranked = rank_within(writers, ["level", "area"], [F.col("focal_trx").desc()], "rank")
+    ranked = rank_within(writers, ["level", "area"], "focal_trx", "rank", tiebreak="rel_id")
     return ranked.groupBy("rel_id").agg(
         *[F.max(F.when(F.col("level") == lv, F.col("rank"))).cast("int").alias(_rank_col(lv)) for lv in levels]
     )

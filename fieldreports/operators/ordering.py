@@ -18,9 +18,8 @@ offset:
    segment's offset, and that small table is broadcast back.
 
 Row numbers and running sums need a total order (end it with an id), so no
-block of equal keys can grow large.  Ranks keep tied rows together by
-definition: a single value shared by a very large number of rows in one
-group stays in one task.
+block of equal keys can grow large; ranks are built on row numbers for the
+same reason.
 """
 
 from __future__ import annotations
@@ -73,14 +72,23 @@ def _with_offsets(
 
 
 def rank_within(
-    df: DataFrame, groups: list[str], order: list[Column], out: str, partitions: int | None = None
+    df: DataFrame, groups: list[str], value: str, out: str, tiebreak: str, descending: bool = True,
+    partitions: int | None = None,
 ) -> DataFrame:
-    """SQL ``rank()`` within ``groups`` by ``order``: ties share a rank and leave a gap."""
-    seg = _segmented(df, groups, order, partitions)
-    local = seg.withColumn("_local", F.rank().over(Window.partitionBy(_SEG, *groups).orderBy(*order)))
-    return _with_offsets(seg, local, groups, F.count(F.lit(1)), out, F.col("_local")).drop("_local").withColumn(
-        out, F.col(out).cast("int")
-    )
+    """SQL ``rank()`` within ``groups`` by ``value``: ties share a rank and leave a gap.
+
+    A rank is the first row number its value gets in the group.  Rows are
+    numbered in a total order (value, then ``tiebreak``), so even a value
+    shared by a huge number of rows spreads over many tasks; the smallest
+    number per (group, value) is a partially aggregated group-by, joined back.
+    """
+    direction = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_first()
+    numbered = row_number_within(df, groups, [direction, F.col(tiebreak).asc_nulls_first()], "_rn", partitions=partitions)
+    firsts = numbered.groupBy(*groups, value).agg(F.min("_rn").alias("_first"))
+    keys = [*groups, value]
+    cond = reduce(lambda a, b: a & b, [numbered[k].eqNullSafe(firsts[k]) for k in keys])
+    joined = numbered.join(firsts, cond, "inner").select(numbered["*"], firsts["_first"])
+    return joined.withColumn(out, F.col("_first").cast("int")).drop("_rn", "_first")
 
 
 def row_number_within(

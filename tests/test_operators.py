@@ -78,7 +78,7 @@ def _random_groups(spark, n=600, seed=7):
 
 def test_rank_within_matches_window(spark):
     df = _random_groups(spark)
-    got = rank_within(df, ["grp"], [F.col("v").desc()], "r", partitions=5)
+    got = rank_within(df, ["grp"], "v", "r", tiebreak="id", partitions=5)
     want = df.withColumn("r", F.rank().over(Window.partitionBy("grp").orderBy(F.col("v").desc())))
     assert sorted(got.select("id", "r").collect()) == sorted(want.select("id", "r").collect())
 
@@ -212,3 +212,12 @@ def test_conform_schema_renames_casts_and_fills(spark):
                          StructField("district", StringType())])
     got = conform_schema(raw, schema, {"terr number": "terr_number"}).collect()
     assert [tuple(r) for r in got] == [("001", 7.0, None), (None, None, None)]
+
+
+def test_rank_within_spreads_one_huge_tie(spark):
+    # Most rows share one value, so the tie block spans several range partitions.
+    rows = [(f"id{i:04d}", "g", 7.0 if i % 10 else float(i)) for i in range(500)]
+    df = spark.createDataFrame(rows, "id string, grp string, v double")
+    got = rank_within(df, ["grp"], "v", "r", tiebreak="id", partitions=6)
+    want = df.withColumn("r", F.rank().over(Window.partitionBy("grp").orderBy(F.col("v").desc())))
+    assert sorted(got.select("id", "r").collect()) == sorted(want.select("id", "r").collect())
