@@ -148,7 +148,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5,
-                    percent: int = 80, orders: int = 20, neighbours: int = 8) -> DataFrame:
+                    percent: int = 80, orders: int = 20, neighbours: int = 6) -> DataFrame:
     """Group documents whose sets of ``size``-word shingles overlap by ``percent`` of their union or more.
 
     Returns one row per input row: the id, ``row_hash`` (of id and text), ``n_shingles``,
