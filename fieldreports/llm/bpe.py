@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding.
 
 Merges are picked by a rank queue made for very long pre-tokens.  There is a bucket for each merge rank,
-holding the positions in a linked list of parts where that merge is possible, and a bitmap of three
+holding the positions in a linked list of parts where that merge is possible, and a bitmap of two
 levels over the buckets.  Finding the first set bit on each level gives the lowest rank without a
 heap; entries whose parts have changed since are skipped when they come up.
 """
@@ -10,8 +10,11 @@ from __future__ import annotations
 
 import base64
 import os
+import sys
 from collections.abc import Iterator
 from heapq import heappop, heappush
+from itertools import islice
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -33,50 +36,57 @@ def load_ranks(lines: bytes) -> dict[bytes, int]:
 
 def encode_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Token ids of one pre-token."""
+    get, n = ranks.get, len(piece)
     if piece in ranks:
         return [ranks[piece]]
-    n = len(piece)
-    end = list(range(1, n + 1))  # where the part that begins here ends; 0 once it was merged away
-    before = list(range(-1, n - 1))
+    end = list(range(1, n + 1))  # where the part that begins here ends
+    before = list(range(-1, n - 1))  # where the part before it begins
+    pair = [get(piece[at: at + 2], -1) for at in range(n)]  # rank of merging it with the next part, or -1
+    pair[-1] = -1
     buckets: dict[int, list[int]] = {}
-    low, middle, top = {}, {}, 0  # 64 ranks a word, 64 words a word, and one word over all
-
-    def offer(at: int) -> None:
-        nonlocal top
-        to = end[at]
-        rank = ranks.get(piece[at: end[to]]) if to < n else None
-        if rank is not None:
-            if rank in buckets:
-                heappush(buckets[rank], at)
-            else:
-                buckets[rank] = [at]
-                a, b = rank >> 6, rank >> 12
-                low[a] = low.get(a, 0) | 1 << (rank & 63)
-                middle[b] = middle.get(b, 0) | 1 << (a & 63)
-                top |= 1 << b
-
-    for at in range(n - 1):
-        offer(at)
-    while top:
-        b = (top & -top).bit_length() - 1
-        a = b << 6 | (middle[b] & -middle[b]).bit_length() - 1
-        rank = a << 6 | (low[a] & -low[a]).bit_length() - 1
-        at = heappop(buckets[rank])  # the leftmost of equal ranks
-        if not buckets[rank]:
+    words: dict[int, int] = {}  # 256 ranks each
+    top = 0  # which words have a bit
+    fresh = range(n)
+    while True:
+        for at in fresh:
+            rank = pair[at]
+            if rank >= 0:
+                if rank in buckets:
+                    heappush(buckets[rank], at)
+                else:
+                    buckets[rank] = [at]
+                    word = rank >> 8
+                    words[word] = words.get(word, 0) | 1 << (rank & 255)
+                    top |= 1 << word
+        if not top:
+            break
+        word = (top & -top).bit_length() - 1
+        bits = words[word]
+        rank = word << 8 | (bits & -bits).bit_length() - 1
+        bucket = buckets[rank]
+        at = heappop(bucket)  # the leftmost of equal ranks
+        if not bucket:
             del buckets[rank]
-            low[a] &= low[a] - 1
-            if not low[a]:
-                middle[b] &= middle[b] - 1
-                if not middle[b]:
-                    top &= top - 1
+            words[word] = bits & (bits - 1)
+            if not words[word]:
+                top &= top - 1
+        if pair[at] != rank:  # stale: a neighbour was merged meanwhile
+            fresh = ()
+            continue
         to = end[at]
-        if to and to < n and ranks.get(piece[at: end[to]]) == rank:
-            end[at], end[to] = end[to], 0
-            if end[at] < n:
-                before[end[at]] = at
-                offer(at)
-            if at:
-                offer(before[at])
+        far = end[at] = end[to]
+        pair[to] = -1
+        if far < n:
+            before[far] = at
+            pair[at] = get(piece[at: end[far]], -1)
+        else:
+            pair[at] = -1
+        left = before[at]
+        if left >= 0:
+            pair[left] = get(piece[left: far], -1)
+            fresh = (left, at)
+        else:
+            fresh = (at,)
     ids, at = [], 0
     while at < n:
         ids.append(ranks[piece[at: end[at]]])
@@ -84,26 +94,36 @@ def encode_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-def encoder(ranks_file: str, pattern: str = PATTERN, cached: int = 200_000) -> Column:
+class KnownPieces(dict):
+    """Packed ids of pre-tokens met so far; when full, the older half is forgotten."""
+
+    def __init__(self, ranks: dict[bytes, int], limit: int):
+        super().__init__()
+        self.ranks, self.limit = ranks, limit
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = np.array(encode_piece(piece.encode(), self.ranks), "<u4").tobytes()
+        if len(piece) < 100:
+            if len(self) >= self.limit:
+                for old in list(islice(self, self.limit // 2)):
+                    del self[old]
+            self[piece] = ids
+        return ids
+
+
+def encoder(ranks_file: str, pattern: str = PATTERN, limit: int = 400_000) -> Column:
     """UDF: UTF-8 text to its token ids, packed as little-endian unsigned 32-bit integers.
 
-    ``ranks_file`` is the name of a rank file added to the session.  A task remembers the ids of up to
-    ``cached`` pre-tokens and then starts afresh.
+    ``ranks_file`` is the name of a rank file added to the session.  A Python worker remembers up to
+    ``limit`` pre-tokens from task to task.
     """
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        with open(SparkFiles.get(ranks_file), "rb") as file:
-            ranks = load_ranks(file.read())
-
-        class Known(dict):
-            def __missing__(self, piece: str) -> bytes:
-                ids = np.array(encode_piece(piece.encode(), ranks), "<u4").tobytes()
-                if len(piece) < 100:
-                    if len(self) >= cached:
-                        self.clear()
-                    self[piece] = ids
-                return ids
-
-        known, pieces = Known(), regex.compile(pattern)
+        path = SparkFiles.get(ranks_file)
+        workers = sys.modules.setdefault("_known_pieces", ModuleType("_known_pieces"))  # outlives the task
+        if path not in vars(workers):
+            with open(path, "rb") as file:
+                vars(workers)[path] = KnownPieces(load_ranks(file.read()), limit)
+        known, pieces = vars(workers)[path], regex.compile(pattern)
         for texts in batches:
             yield pa.array([b"".join(map(known.__getitem__, pieces.findall(t.as_py().decode()))) for t in texts], pa.binary())
 
