@@ -396,7 +396,8 @@ prior_ranks AS (SELECT rel_id, CAST(rank() OVER (PARTITION BY territory ORDER BY
 both_weeks AS (SELECT coalesce(n.rel_id, p.rel_id) AS rel_id, n.terr_rank, p.prior_terr_rank
                FROM now_ranks n FULL JOIN prior_ranks p ON n.rel_id = p.rel_id)
 SELECT b.rel_id, a.territory, b.terr_rank, b.prior_terr_rank, b.prior_terr_rank - b.terr_rank AS rank_change
-FROM both_weeks b JOIN aligned a USING (rel_id)"""
+FROM both_weeks b JOIN aligned a USING (rel_id) JOIN prescribers x ON x.rel_id = b.rel_id
+WHERE x.pdrp_indicator IS NULL"""
 
 LAPSED_WRITERS_SQL = "WITH " + BASKET + ",\n" + ALIGNED + """,
 weekly AS (

@@ -99,7 +99,7 @@ class RunOptions:
     report_levels: tuple[str, ...] = ("region", "district", "territory")
     message_levels: tuple[str, ...] = ("region", "district", "territory")
     call_plan_levels: tuple[str, ...] = ("national", "district", "territory")
-    test_sample: bool = True
+    test_sample: bool = False
     skip_territories: bool = False
     header_only: bool = False
     no_send: bool = False

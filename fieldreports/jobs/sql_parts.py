@@ -30,7 +30,8 @@ resolved AS (
 
 BASKET = RESOLVED + f""",
 basket AS (
-  SELECT record_id, rel_id, product, week_ending, age, trx, nrx, product = {FOCAL} AS is_focal
+  SELECT record_id, rel_id, product, week_ending, age, CAST(trx AS DECIMAL(18, 3)) AS trx,
+    CAST(nrx AS DECIMAL(18, 3)) AS nrx, product = {FOCAL} AS is_focal
   FROM resolved WHERE product IN {MARKET} AND age BETWEEN 0 AND 103)"""
 
 _MONTH_SUMS = ",\n".join(

@@ -92,11 +92,12 @@ QUARANTINE_RULES = ("unknown_product", "unknown_prescriber", "future_week", "not
 def quarantine(facts: DataFrame, products: DataFrame, prescribers: DataFrame) -> DataFrame:
     """Facts failing validation with the first rule each fails.
 
-    Products is a fixed dimension and is broadcast; prescribers grow with the
-    data, so that lookup is a left join Spark plans by size.
+    Products is a fixed dimension and is broadcast; prescribers (unique by
+    rel_id) grow with the data, so that lookup is a left join Spark plans by
+    size and can split at a prescriber with very many facts.
     """
     known_products = dimension(products.select(F.col("product").alias("_p")).distinct())
-    known_prescribers = prescribers.select(F.col("rel_id").alias("_r")).distinct()
+    known_prescribers = prescribers.select(F.col("rel_id").alias("_r"))
     flagged = (
         facts.join(known_products, facts["product"] == F.col("_p"), "left")
         .join(known_prescribers, facts["rel_id"] == F.col("_r"), "left")

@@ -1,44 +1,20 @@
-"""Broadcast hints for dimension-sized join sides, behind a size check.
+"""Broadcast hints for dimension-sized join sides, each behind a check of its size.
 
-The sides hinted here are built from fixed dimensions: the ZIP alignment (one
-row per postal code), the area lists derived from it, products, the calendar,
-mail templates, roster lines, and offset tables of the ordering operator
-(at most partitions-plus-groups rows).  None grows with the facts.
-
-``check_dimension`` measures a dimension table's files when a run first loads
-it (a file-system call, no Spark job).  If one is larger than
-``DIMENSION_BYTE_LIMIT``, hints are switched off for the session and Spark
-falls back to its own choice (adaptive execution still broadcasts sides it
-measures as small at run time, and shuffles the rest).
+The sides hinted here are built from fixed dimensions: the ZIP alignment (one row per postal code), the
+area lists derived from it, products, the calendar, mail templates and roster lines.  None grows
+with the facts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HINTS_CONF = "spark.fieldreports.broadcastDimensions"
-# Largest compressed size of a dimension table whose derived tables are broadcast.
-DIMENSION_BYTE_LIMIT = 64 * 1024 * 1024
-
-
-def dimension(df: DataFrame) -> DataFrame:
-    """``df`` with a broadcast hint, unless dimension broadcasts are switched off."""
-    if df.sparkSession.conf.get(HINTS_CONF, "true") == "false":
-        return df
-    return F.broadcast(df)
-
-
-def path_bytes(spark: SparkSession, path: str) -> int:
-    """Total size of the files under ``path`` on the cluster's file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(hpath).getLength())
+# Largest size, by Spark's own estimate, of a side that gets a broadcast hint.
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
 
-def check_dimension(df: DataFrame, path: str, limit: int = DIMENSION_BYTE_LIMIT) -> DataFrame:
-    """Measure a dimension table's files and switch hints off for the session if it is too large."""
-    if path_bytes(df.sparkSession, path) > limit:
-        df.sparkSession.conf.set(HINTS_CONF, "false")
-    return df
+def dimension(df: DataFrame, limit: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """``df`` with a broadcast hint if it is small; otherwise unchanged, so that Spark plans the join by size."""
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return F.broadcast(df) if size <= limit else df

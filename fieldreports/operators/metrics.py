@@ -27,6 +27,12 @@ def _trx0(col: str = "trx") -> Column:
     return F.coalesce(F.col(col), F.lit(0.0))
 
 
+def exact_sum(value: Column | str) -> Column:
+    """Sum of prescriptions in thousandths, so that equal totals are equal whatever order rows arrive in."""
+    value = F.col(value) if isinstance(value, str) else value
+    return F.sum(value.cast("decimal(18,3)")).cast("double")
+
+
 def prescriber_weeks(market_facts: DataFrame, data_week: dt.date) -> DataFrame:
     """Market facts summed per (rel_id, week_ending), the intermediate every metric reads.
 
@@ -35,16 +41,16 @@ def prescriber_weeks(market_facts: DataFrame, data_week: dt.date) -> DataFrame:
     """
     focal = F.col("is_focal")
     return market_facts.groupBy("rel_id", "week_ending").agg(
-        F.coalesce(F.sum(F.when(focal, _trx0())), F.lit(0.0)).alias("focal_trx"),
-        F.coalesce(F.sum(F.when(focal, _trx0("nrx"))), F.lit(0.0)).alias("focal_nrx"),
-        F.sum(_trx0()).alias("market_trx"),
+        F.coalesce(exact_sum(F.when(focal, _trx0())), F.lit(0.0)).alias("focal_trx"),
+        F.coalesce(exact_sum(F.when(focal, _trx0("nrx"))), F.lit(0.0)).alias("focal_nrx"),
+        exact_sum(_trx0()).alias("market_trx"),
         F.count(F.lit(1)).alias("facts"),
         F.count(F.when(focal, F.lit(1))).alias("focal_facts"),
     ).withColumn("age", age_of("week_ending", data_week))
 
 
 def _sum_when(cond: Column, value: str) -> Column:
-    return F.coalesce(F.sum(F.when(cond, F.col(value))), F.lit(0.0))
+    return F.coalesce(exact_sum(F.when(cond, F.col(value))), F.lit(0.0))
 
 
 def prescriber_metrics(weeks: DataFrame, months: list[str], spec: ReportSpec) -> DataFrame:
@@ -162,11 +168,11 @@ def recent_rx_summary(weeks: DataFrame, spec: ReportSpec) -> DataFrame:
     recent = weeks.where((F.col("focal_facts") > 0) & F.col("age").between(0, spec.recent_weeks - 1))
     active = F.col("focal_trx") > 0
     return recent.groupBy("rel_id").agg(
-        F.sum("focal_trx").alias("trx"),
-        F.sum("focal_nrx").alias("nrx"),
+        exact_sum("focal_trx").alias("trx"),
+        exact_sum("focal_nrx").alias("nrx"),
         F.min(F.when(active, F.col("week_ending"))).alias("_first"),
         F.max(F.when(active, F.col("week_ending"))).alias("_last"),
-        F.coalesce(F.sum(F.when(F.col("age") == 0, F.col("focal_trx"))), F.lit(0.0)).alias("trx_this_week"),
+        F.coalesce(exact_sum(F.when(F.col("age") == 0, F.col("focal_trx"))), F.lit(0.0)).alias("trx_this_week"),
     ).select(
         "rel_id", "trx", "nrx", date_label("_first").alias("first_week"), date_label("_last").alias("last_week"),
         "trx_this_week",

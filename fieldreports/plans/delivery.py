@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from fieldreports.functions.text import clean_email, fill_placeholders, safe_name, strip_newlines
 from fieldreports.operators import geography as geo
 from fieldreports.operators.joins import dimension
-from fieldreports.operators.weeks import current_data_week
 from fieldreports.plans.context import RunContext
 from fieldreports.sources.roster import latest_roster_file, load_roster
 
@@ -64,7 +63,7 @@ def artifact_names(ctx: RunContext) -> DataFrame:
         F.lit("call_plan").alias("report"), "level", "name",
         F.concat_ws("-", "level", "name", F.lit(week)).alias("artifact_name"),
     )
-    national = current_data_week(ctx.tables.week_calendar).select(
+    national = ctx.spark.range(1).select(
         F.lit("call_plan").alias("report"), F.lit("national").alias("level"),
         F.lit(None).cast("string").alias("name"), F.lit(f"national-{week}").alias("artifact_name"),
     )
@@ -209,7 +208,7 @@ def recipients_by_geo_id(ctx: RunContext) -> DataFrame:
     joined = areas.join(dimension(first), areas["number"] == first["geo_id"], "left")
     cleaned = clean_email("email")
     plan = joined.select("level", "area", "number", F.when(cleaned.isNotNull(), F.array(cleaned)).alias("to"))
-    national = current_data_week(ctx.tables.week_calendar).select(
+    national = ctx.spark.range(1).select(
         F.lit("national").alias("level"), F.lit(None).cast("string").alias("area"),
         F.lit(None).cast("string").alias("number"), _strings(spec.national_to).alias("to"),
     )

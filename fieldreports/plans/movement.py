@@ -27,6 +27,7 @@ def _territory_ranks(ctx: RunContext, aligned: DataFrame, out: str) -> DataFrame
 def rank_movement(ctx: RunContext) -> DataFrame:
     """Territory rank this data week against the week before, per writer ranked in either week.
 
+    Ranks count all writers, but only those without a privacy flag are listed.
     Both weeks read the same resolved facts; the prior week is the 52 weeks
     ending one week earlier.  rank_change is positive when a writer moved up.
     """
@@ -36,7 +37,8 @@ def rank_movement(ctx: RunContext) -> DataFrame:
     aligned = geo.align_by_zip(t.prescribers, t.zip_alignment, ctx.spec.unassigned).select("rel_id", "territory")
     now = _territory_ranks(ctx, aligned, "terr_rank")
     before = _territory_ranks(prior, aligned, "prior_terr_rank")
-    moved = now.join(before, "rel_id", "full").join(aligned, "rel_id", "inner")
+    visible = t.prescribers.where(privacy_class() == "visible").select("rel_id")
+    moved = now.join(before, "rel_id", "full").join(aligned, "rel_id", "inner").join(visible, "rel_id", "left_semi")
     return moved.select(
         "rel_id", "territory", "terr_rank", "prior_terr_rank",
         (F.col("prior_terr_rank") - F.col("terr_rank")).alias("rank_change"),

@@ -1,20 +1,19 @@
 """Roster spreadsheet exports: picking the current file and parsing its table.
 
 Each export arrives as text lines with a preamble, a CSV header on a fixed
-line and one record per later line.  Parsing stays in Spark: ``from_csv``
-splits records (RFC 4180 quoting), and fields are mapped by the header's
+line and one record per later line.  Parsing stays in Spark: a pattern splits
+records of any width (RFC 4180 quoting), and fields are mapped by the header's
 positions through an equi-join on the file name.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from fieldreports.operators.joins import dimension
 
-MAX_FIELDS = 32
-CSV_OPTIONS = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-_CSV_SCHEMA = ", ".join(f"f{i} string" for i in range(MAX_FIELDS))
+# One field with the comma before it: quoted with doubled inner quotes, or plain.
+_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
 
 # Roster header names and the columns they load into.
 ROSTER_FIELDS = (
@@ -48,9 +47,11 @@ def latest_roster_file(roster_exports: DataFrame, pattern: str) -> DataFrame:
     )
 
 
-def _fields(line: str) -> list:
-    parsed = F.from_csv(F.col(line), _CSV_SCHEMA, CSV_OPTIONS)
-    return F.array(*[F.nullif(parsed[f"f{i}"], F.lit("")) for i in range(MAX_FIELDS)])
+def _fields(line: str) -> Column:
+    """All fields of a record, unquoted; empty ones are NULL."""
+    found = F.regexp_extract_all(F.concat(F.lit(","), F.col(line)), F.lit(_FIELD), F.lit(1))
+    return F.transform(found, lambda x: F.nullif(
+        F.when(x.startswith('"'), F.replace(F.regexp_replace(x, '^"|"$', ""), F.lit('""'), F.lit('"'))).otherwise(x), F.lit("")))
 
 
 def load_roster(roster_exports: DataFrame, current: DataFrame, header_line: int = 11) -> DataFrame:

@@ -60,7 +60,9 @@ def upsert_counts(spark: SparkSession, calls_table: str, counts_table: str, data
             .unionByName(history.join(changed_calls, "call_id", "left_semi").select("account_id"))
             .distinct()
         )
-        current = _latest_calls(history.join(touched, "account_id", "left_semi").select(*CALL_FIELDS, "batch_id"))
+        # A call may have moved to another account, so its newest version is chosen from all its versions.
+        their_calls = history.join(touched, "account_id", "left_semi").select("call_id").distinct()
+        current = _latest_calls(history.join(their_calls, "call_id", "left_semi").select(*CALL_FIELDS, "batch_id"))
         counts = touched.join(count_calls(current, data_week, spec), "account_id", "left").select(
             "account_id", F.coalesce("calls", F.lit(0)).cast("long").alias("calls")
         )

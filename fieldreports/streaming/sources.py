@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldreports.session import checkpoint_root, output_root
+from fieldreports.session import output_root
 from fieldreports.sources.schemas import SCHEMAS
 
 
@@ -59,8 +59,8 @@ def stream_locations(spark: SparkSession, data_dir: str, name: str, out_dir: str
     """(table folder, checkpoint folder) of a stream over one source folder.
 
     The table is keyed by the source path, so a different source never mixes
-    in; the checkpoint is keyed by the table and its generation, so a restart
-    writing the same table resumes from its checkpoint and a new or removed
+    in; the checkpoint lies beside the table, keyed by its generation, so another
+    application writing the same table resumes from its checkpoint and a new or removed
     table starts afresh.  ``companions`` are suffixes of sibling tables the
     same stream writes; their generations key the checkpoint too.
     """
@@ -68,5 +68,5 @@ def stream_locations(spark: SparkSession, data_dir: str, name: str, out_dir: str
     table = f"{output_root(spark, out_dir)}/streams/{key}/{name}"
     table_key = hashlib.sha1(table.encode()).hexdigest()[:16]
     generations = "-".join(table_generation(spark, t) for t in (table, *[table + c for c in companions]))
-    checkpoint = f"{checkpoint_root(spark)}/streams/{table_key}/{generations}/{name}"
+    checkpoint = f"{output_root(spark, out_dir)}/streams/_checkpoints/{table_key}/{generations}/{name}"
     return table, checkpoint

@@ -222,17 +222,12 @@ def test_region_owner_from_roster_falls_back_to_fixed_list(spark):
         assert to == ([owner] if owner else list(DEFAULT_SPEC.region_to))
 
 
-def test_oversized_dimension_turns_broadcast_hints_off(spark):
-    from fieldreports.operators.joins import HINTS_CONF, check_dimension, dimension
+def test_only_small_sides_get_a_broadcast_hint(spark):
+    from fieldreports.operators.joins import dimension
 
     table = spark.range(3)
-    try:
-        check_dimension(table, f"{folder('sf0.001')}/zip_alignment.parquet", limit=10)
-        assert spark.conf.get(HINTS_CONF) == "false"
-        assert "broadcast" not in dimension(table)._jdf.queryExecution().logical().toString().lower()
-    finally:
-        spark.conf.set(HINTS_CONF, "true")
     assert "broadcast" in dimension(table)._jdf.queryExecution().logical().toString().lower()
+    assert "broadcast" not in dimension(table, limit=10)._jdf.queryExecution().logical().toString().lower()
 
 
 def test_weekly_read_prunes_weeks_and_columns(spark, out_dir):
