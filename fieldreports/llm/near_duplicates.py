@@ -5,8 +5,8 @@ and the forest sorts all signatures in several orders, each starting at other po
 signature.  In an order, classes that share a prefix of ``_LEAST`` positions form a region, and a
 class is compared with its nearest neighbours there: in a small region those are all others, in a
 crowded one the sort has moved the classes with the longest common prefix next to it, so the
-depth adapts to the region.  Candidates are confirmed on their full shingle sets and linked
-documents are joined into components.
+depth adapts to the region.  Neighbours whose signatures are clearly too different are left at that; the
+others are confirmed on their full shingle sets, and linked documents are joined into components.
 
 Crowded regions are then searched farther: each class is compared with the one of another component
 whose signature is most like its own, again and again until no link is found.  Copies of one text are
@@ -31,8 +31,9 @@ from fieldreports.llm.text import read_table, utf8
 
 #: Positions of a signature that a region shares, and positions used to sort within it.
 _LEAST, _DEPTH = 4, 12
-#: Share of equal positions that two distant classes need before their sets are compared.
-_ALIKE = 0.65
+#: Share of equal positions that two classes need before their sets are compared.  Of 80 positions, sets that
+#: overlap by 80 % share fewer than this once in some 30,000 cases.
+_ALIKE = 0.6
 
 
 def _set_id(shingles: np.ndarray) -> bytes:
@@ -40,13 +41,17 @@ def _set_id(shingles: np.ndarray) -> bytes:
 
 
 def _signer(size: int, orders: int) -> Column:
-    """UDF: number of shingles, 16-byte id of the set and signature of a text."""
-    kind = pa.struct([("n", pa.int64()), ("set_id", pa.binary()), ("signature", pa.binary())])
+    """UDF: number of shingles, 16-byte id of the set and signature of a text.
+
+    ``signature`` has two bytes for each position, to sort by; ``sketch`` has one other byte, to compare.
+    """
+    names = ["set_id", "signature", "sketch"]
+    kind = pa.struct([("n", pa.int64()), *[(name, pa.binary()) for name in names]])
     factors = np.random.default_rng(11).integers(1, 2**63, (orders * _LEAST, 1), np.uint64) | np.uint64(1)
 
     def sign(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            counts, ids, signatures = [], [], []
+            counts, ids, signatures, sketches = [], [], [], []
             for found in shingle_sets(texts, size):
                 counts.append(len(found))
                 ids.append(_set_id(found))
@@ -55,11 +60,12 @@ def _signer(size: int, orders: int) -> Column:
                     part = (found[at: at + 4096] * factors).min(axis=1)
                     low = part if low is None else np.minimum(low, part)
                 signatures.append(None if low is None else (low >> np.uint64(7)).astype(">u2").tobytes())
+                sketches.append(None if low is None else (low >> np.uint64(23)).astype(np.uint8).tobytes())
             yield pa.StructArray.from_arrays(
-                [pa.array(counts, pa.int64()), pa.array(ids, pa.binary()), pa.array(signatures, pa.binary())],
+                [pa.array(counts, pa.int64()), *[pa.array(c, pa.binary()) for c in (ids, signatures, sketches)]],
                 fields=list(kind))
 
-    return F.arrow_udf(sign, "n long, set_id binary, signature binary").asNondeterministic()
+    return F.arrow_udf(sign, "n long, set_id binary, signature binary, sketch binary").asNondeterministic()
 
 
 def pairs_of(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
@@ -68,7 +74,7 @@ def pairs_of(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
 
 
 def _candidates(classes: DataFrame, orders: int, reach: int, apart: bool = False) -> DataFrame:
-    """Pairs (a, b) of classes of one region, up to ``reach`` places from each other in an order.
+    """Pairs (a, b) of similar classes of one region, up to ``reach`` places from each other in an order.
 
     With ``apart``, each class is paired in each order only with the class of another ``root``
     whose signature is most like its own.
@@ -78,7 +84,7 @@ def _candidates(classes: DataFrame, orders: int, reach: int, apart: bool = False
         F.struct(F.lit(t).alias("tree"), F.substring(twice, 1 + 2 * _LEAST * t, 2 * _DEPTH).alias("key"))
         for t in range(orders)
     ])
-    rows = classes.select("set_id", *["root", "signature"] * apart, F.inline(keys))
+    rows = classes.select("set_id", "sketch", *["root"] * apart, F.inline(keys))
     parts = int(classes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = (rows.repartitionByRange(parts, "tree", "key", "set_id")
                .sortWithinPartitions("tree", "key", "set_id"))
@@ -91,9 +97,9 @@ def _candidates(classes: DataFrame, orders: int, reach: int, apart: bool = False
             ids = np.array(rows["set_id"].to_pylist(), object)
             prefix = [int.from_bytes(k[: 2 * _LEAST]) for k in rows["key"].to_pylist()]
             regions = np.array([rows["tree"].to_pylist(), prefix], np.uint64).T
+            sketches = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint8).reshape(len(ids), -1)
             if apart:
                 roots = np.array(rows["root"].to_pylist(), object)
-                signatures = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint16).reshape(len(ids), -1)
                 best, other = np.full(len(ids), _ALIKE), np.full(len(ids), -1)
             for lag in range(1, reach + 1):
                 here = np.arange(max(old, lag), len(ids))
@@ -102,11 +108,13 @@ def _candidates(classes: DataFrame, orders: int, reach: int, apart: bool = False
                     break  # regions are contiguous: none reaches farther
                 if apart:
                     here = here[roots[here] != roots[here - lag]]
-                    alike = (signatures[here] == signatures[here - lag]).mean(axis=1)
+                alike = (sketches[here] == sketches[here - lag]).mean(axis=1)
+                if apart:
                     for a, b in ((here, here - lag), (here - lag, here)):
                         better = alike > best[a]
                         best[a[better]], other[a[better]] = alike[better], b[better]
                 else:
+                    here = here[alike >= _ALIKE]
                     yield pairs_of(ids[here], ids[here - lag])
             if apart:
                 here = np.flatnonzero(other >= 0)
@@ -161,7 +169,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     signed = (docs.select("id", "row_hash", _signer(size, orders)("text").alias("s"))
               .select("id", "row_hash", "s.*").checkpoint())
     classes = (signed.where("n > 0").groupBy("set_id")
-               .agg(F.min(F.struct("id", "row_hash", "signature")).alias("first"))
+               .agg(F.min(F.struct("id", "row_hash", "signature", "sketch")).alias("first"))
                .select("set_id", "first.*").checkpoint())
     pairs = _candidates(classes, orders, neighbours).checkpoint()
     crowd = classes.join(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), "set_id").checkpoint()
@@ -169,7 +177,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     roots = connected_components(_confirmed(pairs, sets, percent))
     while True:
         apart = (crowd.join(roots, F.col("set_id") == F.col("node"), "left")
-                 .select("set_id", "signature", F.coalesce("root", "set_id").alias("root")))
+                 .select("set_id", "signature", "sketch", F.coalesce("root", "set_id").alias("root")))
         more = _confirmed(_candidates(apart.checkpoint(), orders, 1000, apart=True), sets, percent).checkpoint()
         if more.isEmpty():
             break
