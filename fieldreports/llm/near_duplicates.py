@@ -32,8 +32,8 @@ from fieldreports.llm.text import read_table, utf8
 #: Positions of a signature that a region shares, and positions used to sort within it.
 _LEAST, _DEPTH = 4, 12
 #: Share of equal positions that two classes need before their sets are compared.  Of 80 positions, sets that
-#: overlap by 80 % share fewer than this once in some 30,000 cases.
-_ALIKE = 0.6
+#: overlap by 80 % share fewer than this once in some 40,000 cases.
+_ALIKE = 0.62
 
 
 def _set_id(shingles: np.ndarray) -> bytes:
@@ -43,7 +43,8 @@ def _set_id(shingles: np.ndarray) -> bytes:
 def _signer(size: int, orders: int) -> Column:
     """UDF: number of shingles, 16-byte id of the set and signature of a text.
 
-    ``signature`` has two bytes for each position, to sort by; ``sketch`` has one other byte, to compare.
+    ``signature`` has two bytes for each position, to sort by.  ``sketch``, to compare, has the number of
+    shingles in four bytes and four other bits for each position.
     """
     names = ["set_id", "signature", "sketch"]
     kind = pa.struct([("n", pa.int64()), *[(name, pa.binary()) for name in names]])
@@ -60,7 +61,8 @@ def _signer(size: int, orders: int) -> Column:
                     part = (found[at: at + 4096] * factors).min(axis=1)
                     low = part if low is None else np.minimum(low, part)
                 signatures.append(None if low is None else (low >> np.uint64(7)).astype(">u2").tobytes())
-                sketches.append(None if low is None else (low >> np.uint64(23)).astype(np.uint8).tobytes())
+                bits = None if low is None else (low >> np.uint64(23)).astype(np.uint8).reshape(2, -1) & 15
+                sketches.append(None if low is None else np.uint32(len(found)).tobytes() + (bits[0] | bits[1] << 4).tobytes())
             yield pa.StructArray.from_arrays(
                 [pa.array(counts, pa.int64()), *[pa.array(c, pa.binary()) for c in (ids, signatures, sketches)]],
                 fields=list(kind))
@@ -73,53 +75,61 @@ def pairs_of(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
         [pa.array(np.where(a < b, a, b), pa.binary()), pa.array(np.where(a < b, b, a), pa.binary())], ["a", "b"])
 
 
-def _candidates(classes: DataFrame, orders: int, reach: int, apart: bool = False) -> DataFrame:
+def _candidates(classes: DataFrame, orders: int, reach: int, percent: int, apart: bool = False) -> DataFrame:
     """Pairs (a, b) of similar classes of one region, up to ``reach`` places from each other in an order.
 
     With ``apart``, each class is paired in each order only with the class of another ``root``
     whose signature is most like its own.
     """
     twice = F.concat("signature", "signature")
-    keys = F.array(*[
-        F.struct(F.lit(t).alias("tree"), F.substring(twice, 1 + 2 * _LEAST * t, 2 * _DEPTH).alias("key"))
+    # One sortable value of fixed width: order, key, class, sketch and root.
+    places = F.array(*[
+        F.concat(F.lit(bytes([t])), F.substring(twice, 1 + 2 * _LEAST * t, 2 * _DEPTH), "set_id", "sketch",
+                 *["root"] * apart)
         for t in range(orders)
     ])
-    rows = classes.select("set_id", "sketch", *["root"] * apart, F.inline(keys))
+    region, at_id = 1 + 2 * _LEAST, 1 + 2 * _DEPTH
+    at_size, at_bits = at_id + 16, at_id + 20
+    at_root = at_bits + orders * _LEAST // 2
     parts = int(classes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (rows.repartitionByRange(parts, "tree", "key", "set_id")
-               .sortWithinPartitions("tree", "key", "set_id"))
+    ordered = (classes.select(F.explode(places).alias("place")).repartitionByRange(parts, "place")
+               .sortWithinPartitions("place"))
 
     def pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = None
+        rows = []
         for batch in batches:
-            old = rows.num_rows if rows else 0
-            rows = pa.Table.from_batches([*rows.to_batches(), batch] if rows else [batch])
-            ids = np.array(rows["set_id"].to_pylist(), object)
-            prefix = [int.from_bytes(k[: 2 * _LEAST]) for k in rows["key"].to_pylist()]
-            regions = np.array([rows["tree"].to_pylist(), prefix], np.uint64).T
-            sketches = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint8).reshape(len(ids), -1)
-            if apart:
-                roots = np.array(rows["root"].to_pylist(), object)
-                best, other = np.full(len(ids), _ALIKE), np.full(len(ids), -1)
+            old = len(rows)
+            rows += batch["place"].to_pylist()
+            if len(rows) == old:
+                continue
+            table = np.frombuffer(b"".join(rows), np.uint8).reshape(len(rows), -1)
+            ids = np.array([row[at_id: at_size] for row in rows], object)
+            regions = np.cumsum(np.r_[False, (table[1:, :region] != table[:-1, :region]).any(axis=1)])
+            sizes = table[:, at_size: at_bits].copy().view(np.uint32)[:, 0].astype(np.int64)
+            bits = table[:, at_bits: at_root]
+            roots = table[:, at_root:].copy().view(np.uint64)
+            best, other = np.zeros(len(rows)), np.full(len(rows), -1)
             for lag in range(1, reach + 1):
-                here = np.arange(max(old, lag), len(ids))
-                here = here[(regions[here] == regions[here - lag]).all(axis=1)]
+                here = np.arange(max(old, lag), len(rows))
+                here = here[regions[here] == regions[here - lag]]
                 if not len(here):
                     break  # regions are contiguous: none reaches farther
                 if apart:
-                    here = here[roots[here] != roots[here - lag]]
-                alike = (sketches[here] == sketches[here - lag]).mean(axis=1)
+                    here = here[(roots[here] != roots[here - lag]).any(axis=1)]
+                x, y = sizes[here], sizes[here - lag]
+                here = here[100 * np.minimum(x, y) >= percent * np.maximum(x, y)]  # others cannot overlap enough
+                unlike = bits[here] ^ bits[here - lag]
+                alike = ((unlike & 15 == 0).mean(axis=1) + (unlike >> 4 == 0).mean(axis=1)) / 2
+                here, alike = here[alike >= _ALIKE], alike[alike >= _ALIKE]
                 if apart:
                     for a, b in ((here, here - lag), (here - lag, here)):
                         better = alike > best[a]
                         best[a[better]], other[a[better]] = alike[better], b[better]
                 else:
-                    here = here[alike >= _ALIKE]
                     yield pairs_of(ids[here], ids[here - lag])
-            if apart:
-                here = np.flatnonzero(other >= 0)
-                yield pairs_of(ids[here], ids[other[here]])
-            rows = rows.slice(max(0, rows.num_rows - reach))
+            here = np.flatnonzero(other >= 0)
+            yield pairs_of(ids[here], ids[other[here]])
+            rows = rows[-reach:]
 
     return ordered.mapInArrow(pair_up, "a binary, b binary").distinct()
 
@@ -155,6 +165,13 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(both * 100 >= percent * (F.size("x") + F.size("y") - both)).select("a", "b"))
 
 
+def _rooted(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """``classes`` with the roots that they have once ``links`` (a, b) between present roots are followed."""
+    merged = connected_components(links).toDF("root", "merged")
+    return (classes.join(merged, "root", "left")
+            .select("set_id", "signature", "sketch", F.coalesce("merged", "root").alias("root")).checkpoint())
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5,
                     percent: int = 80, orders: int = 20, neighbours: int = 6) -> DataFrame:
     """Group documents whose sets of ``size``-word shingles overlap by ``percent`` of their union or more.
@@ -171,17 +188,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = (signed.where("n > 0").groupBy("set_id")
                .agg(F.min(F.struct("id", "row_hash", "signature", "sketch")).alias("first"))
                .select("set_id", "first.*").checkpoint())
-    pairs = _candidates(classes, orders, neighbours).checkpoint()
+    pairs = _candidates(classes, orders, neighbours, percent).checkpoint()
     crowd = classes.join(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), "set_id").checkpoint()
     sets = _full_sets(docs, crowd, size).checkpoint()
-    roots = connected_components(_confirmed(pairs, sets, percent))
+    crowd = _rooted(crowd.withColumn("root", F.col("set_id")), _confirmed(pairs, sets, percent))
     while True:
-        apart = (crowd.join(roots, F.col("set_id") == F.col("node"), "left")
-                 .select("set_id", "signature", "sketch", F.coalesce("root", "set_id").alias("root")))
-        more = _confirmed(_candidates(apart.checkpoint(), orders, 1000, apart=True), sets, percent).checkpoint()
+        more = _confirmed(_candidates(crowd, orders, 1000, percent, apart=True), sets, percent).checkpoint()
         if more.isEmpty():
             break
-        roots = connected_components(more.union(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
+        root = crowd.select("set_id", "root")
+        crowd = _rooted(crowd, more.join(root.toDF("a", "x"), "a").join(root.toDF("b", "y"), "b")
+                        .select(F.col("x").alias("a"), F.col("y").alias("b")))
+    roots = crowd.select(F.col("set_id").alias("node"), "root")
     groups = classes.join(roots, F.col("set_id") == F.col("node"))
     stays = groups.groupBy("root").agg(F.min(F.struct("id", "row_hash")).alias("stays"))
     groups = groups.join(stays, "root").select("set_id", "stays")
