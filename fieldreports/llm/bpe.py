@@ -13,11 +13,11 @@ import os
 import sys
 from collections.abc import Iterator
 from heapq import heappop, heappush
-from itertools import islice
 from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -95,23 +95,28 @@ def encode_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 
 class KnownPieces(dict):
-    """Packed ids of pre-tokens met so far; when full, the older half is forgotten."""
+    """Packed ids of pre-tokens met so far, ``limit`` at most.
+
+    When half of them are new, the others are forgotten unless they were used meanwhile.
+    """
 
     def __init__(self, ranks: dict[bytes, int], limit: int):
         super().__init__()
-        self.ranks, self.limit = ranks, limit
+        self.ranks, self.limit, self.older = ranks, limit, {}
 
     def __missing__(self, piece: str) -> bytes:
-        ids = np.array(encode_piece(piece.encode(), self.ranks), "<u4").tobytes()
+        ids = self.older.get(piece)
+        if ids is None:
+            ids = np.array(encode_piece(piece.encode(), self.ranks), "<u4").tobytes()
         if len(piece) < 100:
-            if len(self) >= self.limit:
-                for old in list(islice(self, self.limit // 2)):
-                    del self[old]
+            if len(self) >= self.limit // 2:
+                self.older = dict(self)
+                self.clear()
             self[piece] = ids
         return ids
 
 
-def encoder(ranks_file: str, pattern: str = PATTERN, limit: int = 400_000) -> Column:
+def encoder(ranks_file: str, pattern: str = PATTERN, limit: int = 800_000) -> Column:
     """UDF: UTF-8 text to its token ids, packed as little-endian unsigned 32-bit integers.
 
     ``ranks_file`` is the name of a rank file added to the session.  A Python worker remembers up to
@@ -134,10 +139,14 @@ def decoder(ranks_file: str) -> Column:
     """UDF: packed token ids back to the bytes they stand for."""
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         with open(SparkFiles.get(ranks_file), "rb") as file:
-            tokens = {rank: token for token, rank in load_ranks(file.read()).items()}
+            ranks = {rank: token for token, rank in load_ranks(file.read()).items()}
+        tokens = pa.array(map(ranks.get, range(max(ranks) + 1)), pa.binary())
         for packed in batches:
-            yield pa.array([b"".join(map(tokens.__getitem__, np.frombuffer(p.as_py(), "<u4").tolist())) for p in packed],
-                           pa.binary())
+            texts = packed.to_pylist()
+            ids = np.frombuffer(b"".join(texts), "<u4")
+            ends = np.cumsum([0] + [len(text) // 4 for text in texts])
+            parts = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), tokens.take(pa.array(ids)))
+            yield pc.binary_join(parts, b"")
 
     return F.arrow_udf(decode, "binary").asNondeterministic()
 
