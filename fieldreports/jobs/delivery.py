@@ -69,6 +69,16 @@ def redirect_recipients(spark: SparkSession, data_dir: str, spec: ReportSpec = D
     return delivery.redirect_recipients(RunContext(spark, data_dir, spec))
 
 
+def rehearsal_outbox(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                     spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Rehearse the week's mailing: test messages go to an outbox of their own, the real ones stay as they are."""
+    ctx = RunContext(spark, data_dir, spec)
+    messages = delivery.rehearsal_outbox(ctx)
+    root = output_root(spark, out_dir) + "/rehearsal_outbox"
+    write_week(messages, root, ctx.data_week)
+    return read_week(spark, root, ctx.data_week, messages.schema).select(*messages.columns)
+
+
 # Reference SQL (DuckDB) stating what each job returns.
 
 LATEST_ROSTER_FILE_SQL = """

@@ -178,9 +178,10 @@ RANKED_REPORT_COLUMNS = (
 def write_ranked_report(ctx: RunContext, detail: DataFrame, root: str) -> DataFrame:
     """Write the week's bundles, manifest and outbox; return the written rows."""
     out = RankedOutputs(ctx, detail)
-    rows = out.written_rows()
+    written = F.col("bundle_level").isin(*ctx.spec.workbook_levels)
+    rows = out.written_rows().where(written)
     write_week(rows, root + "/ranked_report", ctx.data_week, ("bundle_level", "bundle_area"), ("sheet_no", "row_no"))
-    write_week(out.manifest(), root + "/sheet_manifest", ctx.data_week)
+    write_week(out.manifest().where(written), root + "/sheet_manifest", ctx.data_week)
     write_week(delivery.ranked_outbox(ctx), root + "/ranked_outbox", ctx.data_week)
     return read_week(ctx.spark, root + "/ranked_report", ctx.data_week, rows.schema)
 

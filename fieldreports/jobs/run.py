@@ -84,6 +84,20 @@ def weekly_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     ).select(*LISTING_COLUMNS)
 
 
+def switched_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                 ranked_levels: tuple[str, ...] = ("region",), call_plan_levels: tuple[str, ...] = ("national",),
+                 spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Run the week with only some levels switched on.
+
+    Region and district workbooks of the ranked report are always written, as the field reads them
+    from the shared folder; their switches stop messages only.  Territory workbooks, and all call-plan
+    ones, exist only with their level on.  Outputs of an earlier run of the week are replaced.
+    """
+    workbooks = tuple(lv for lv in spec.workbook_levels if lv != "territory" or lv in ranked_levels)
+    return weekly_run(spark, data_dir, out_dir, spec.with_(
+        workbook_levels=workbooks, ranked_message_levels=ranked_levels, call_plan_levels=call_plan_levels))
+
+
 @dataclass(frozen=True)
 class RunOptions:
     """Switches of a weekly run.
@@ -138,6 +152,9 @@ def gate_run(spark: SparkSession, data_dir: str, options: RunOptions = RunOption
         manifest = manifest.join(
             dimension(sample.select(F.col("level").alias("bundle_level"), F.col("area").alias("bundle_area"))),
             ["bundle_level", "bundle_area"], "left_semi",
+        ).join(
+            dimension(sample.select(F.col("level").alias("sheet_level"), F.col("area").alias("sheet_area"))),
+            ["sheet_level", "sheet_area"], "left_semi",
         )
         messages = sample
     else:

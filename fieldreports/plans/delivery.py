@@ -138,7 +138,7 @@ def _ranked_artifacts(ctx: RunContext) -> DataFrame:
 
 
 def ranked_outbox(ctx: RunContext) -> DataFrame:
-    """One message per ranked bundle that has a recipient."""
+    """One message per ranked workbook that is written and has a recipient."""
     spec = ctx.spec
     recipients = recipients_by_level(ctx).where(F.col("to").isNotNull()).drop("number")
     messages = recipients.join(render_messages(ctx), ["level", "area"], "inner")
@@ -147,7 +147,8 @@ def ranked_outbox(ctx: RunContext) -> DataFrame:
         (messages["level"] == F.col("_al")) & (messages["area"] == F.col("_an")),
         "inner",
     )
-    return named.where(F.col("level").isin(*spec.ranked_message_levels)).select(
+    levels = [level for level in spec.ranked_message_levels if level in spec.workbook_levels]
+    return named.where(F.col("level").isin(*levels)).select(
         F.lit(ctx.data_week).alias("data_week"), "level", "area", "subject", "body", "to", "cc", "attachment"
     )
 
@@ -215,22 +216,43 @@ def recipients_by_geo_id(ctx: RunContext) -> DataFrame:
     return plan.unionByName(national)
 
 
+def _with_call_plan_text(ctx: RunContext, messages: DataFrame) -> DataFrame:
+    template = ctx.tables.mail_templates.where(F.col("level") == "call_plan").select(
+        F.col("subject_template").alias("subject"), F.col("body_template").alias("body")
+    )
+    return messages.withColumn("_template", F.lit(1)).join(
+        dimension(template.withColumn("_template", F.lit(1))), "_template", "inner"
+    )
+
+
 def call_plan_outbox(ctx: RunContext) -> DataFrame:
     """One message per call-plan workbook that has a recipient, national list included."""
     spec = ctx.spec
     recipients = recipients_by_geo_id(ctx).where(F.col("to").isNotNull())
-    template = ctx.tables.mail_templates.select(
-        F.col("level").alias("_template"), F.col("subject_template").alias("subject"),
-        F.col("body_template").alias("body"),
-    )
     names = artifact_names(ctx).where(F.col("report") == "call_plan").select(
         F.col("level").alias("_al"), F.col("name").alias("_an"), F.col("artifact_name").alias("attachment")
     )
     named = recipients.join(
         dimension(names), (recipients["level"] == F.col("_al")) & recipients["area"].eqNullSafe(F.col("_an")), "inner"
-    ).withColumn("_template", F.lit("call_plan"))
-    with_text = named.join(dimension(template), "_template", "inner")
-    return with_text.where(F.col("level").isin(*spec.call_plan_message_levels)).select(
+    )
+    levels = [level for level in spec.call_plan_message_levels if level in spec.call_plan_levels]
+    return _with_call_plan_text(ctx, named).where(F.col("level").isin(*levels)).select(
         F.lit(ctx.data_week).alias("data_week"), "level", "area", "subject", "body", "to",
         _empty().alias("cc"), "attachment",
     )
+
+
+def rehearsal_outbox(ctx: RunContext) -> DataFrame:
+    """Test messages of both reports, addressed to testers only.
+
+    The ranked ones are a sample with a banner.  Every call-plan workbook gets its normal message,
+    whether or not the roster knows a recipient, sent to the first tester.
+    """
+    workbooks = artifact_names(ctx).where(F.col("report") == "call_plan").select(
+        "level", F.col("name").alias("area"), F.col("artifact_name").alias("attachment")
+    )
+    plan = _with_call_plan_text(ctx, workbooks).select(
+        F.lit(ctx.data_week).alias("data_week"), F.lit("call_plan").alias("report"), "level", "area", "subject", "body",
+        _strings(ctx.spec.testers[:1]).alias("to"), _empty().alias("cc"), "attachment",
+    )
+    return redirect_recipients(ctx).withColumn("report", F.lit("ranked")).select(*plan.columns).unionByName(plan)

@@ -106,6 +106,8 @@ ROSTER_EXPORTS = _struct(
 
 MAIL_TEMPLATES = _struct(*_strings("level", "subject_template", "body_template"))
 
+TERRITORY_GOALS = _struct(("terr_number", StringType()), ("week_ending", DateType()), ("focal_trx_goal", DoubleType()))
+
 SCHEMAS: dict[str, StructType] = {
     "rx_weekly": RX_WEEKLY,
     "prescribers": PRESCRIBERS,
@@ -118,4 +120,5 @@ SCHEMAS: dict[str, StructType] = {
     "roster_alignment": ROSTER_ALIGNMENT,
     "roster_exports": ROSTER_EXPORTS,
     "mail_templates": MAIL_TEMPLATES,
+    "territory_goals": TERRITORY_GOALS,
 }

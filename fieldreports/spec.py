@@ -61,7 +61,10 @@ class ReportSpec:
     roster_header_line: int = 11
     # Sheet rows start on this spreadsheet row (row 1 holds the headers).
     first_row: int = 2
-    # Area levels each report writes, and those that get a message.
+    # Levels whose ranked workbooks are written.  A workbook is always whole: its
+    # sheets of lower levels do not depend on this.
+    workbook_levels: tuple[str, ...] = ("region", "district", "territory")
+    # Area levels each report covers, and those that get a message.
     ranked_levels: tuple[str, ...] = ("region", "district", "territory")
     ranked_message_levels: tuple[str, ...] = ("region", "district", "territory")
     call_plan_levels: tuple[str, ...] = ("national", "district", "territory")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from fieldreports.jobs import run
+from fieldreports.jobs import delivery, run
+from fieldreports.spec import DEFAULT_SPEC
 from tests.conftest import folder
 
 
@@ -40,3 +41,27 @@ def test_gate_run_switches(spark):
     assert quiet.where("report = 'ranked' AND level = 'territory'").count() == 0
     district_sheets = {r.area: r.sheets for r in quiet.where("report = 'ranked' AND level = 'district'").collect()}
     assert district_sheets and all(n == 1 for n in district_sheets.values())
+
+
+def test_switches_gate_workbooks_and_messages(spark, out_dir):
+    data = folder("sf0.001")
+    full = {(r.report, r.level, r.area): r for r in run.weekly_run(spark, data, out_dir).collect()}
+    some = run.switched_run(spark, data, out_dir).collect()
+    assert {(r.report, r.level) for r in some} == {("ranked", "region"), ("ranked", "district"), ("call_plan", "national")}
+    for r in some:
+        whole = full[r.report, r.level, r.area]
+        assert (r.artifact_name, r.sheets, r.rows) == (whole.artifact_name, whole.sheets, whole.rows)
+        assert r.has_message == (whole.has_message and r.level != "district")
+    queued = [m.attachment for name in ("ranked_outbox", "call_plan_outbox")
+              for m in spark.read.parquet(f"{out_dir}/{name}").collect()]
+    assert sorted(queued) == sorted(r.artifact_name for r in some if r.has_message)
+
+
+def test_rehearsal_reaches_testers_only(spark, out_dir):
+    data = folder("sf0.001")
+    real = delivery.call_plan_outbox(spark, data, out_dir).collect()
+    messages = delivery.rehearsal_outbox(spark, data, out_dir).collect()
+    assert {a for m in messages for a in [*m.to, *m.cc]} == set(DEFAULT_SPEC.testers)
+    plan = {(m.level, m.area): m for m in messages if m.report == "call_plan"}
+    assert all(plan[m.level, m.area].body == m.body for m in real)
+    assert spark.read.parquet(f"{out_dir}/call_plan_outbox").count() == len(real)
