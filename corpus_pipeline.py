@@ -14,8 +14,9 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fieldreports.llm.bpe import token_digests
+from fieldreports.llm.bpe import tokenize
 from fieldreports.llm.exact_duplicates import without_exact_duplicates
 from fieldreports.llm.language import with_known_language
 from fieldreports.llm.mixing import mixed
@@ -45,8 +46,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token counts and digests; the vocabulary's folder is named by ``TOKENIZER_DIR``."""
-    return token_digests(docs, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
+    """Token ids (packed, four bytes each) with their count and digests.
+
+    The vocabulary's folder is named by ``TOKENIZER_DIR``.
+    """
+    encoded = tokenize(docs, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
+    return encoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"), "ids")
 
 
 STAGES = [
