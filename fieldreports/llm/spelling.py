@@ -163,10 +163,10 @@ def near_words(words: DataFrame, block: int = 1 << 15) -> DataFrame:
     sides = F.array(F.struct(F.lit(0).alias("from"), F.reverse("word").alias("side"), half.alias("exact")),
                     F.struct(F.lit(1).alias("from"), F.col("word").alias("side"), (F.char_length("word") - half).alias("exact")))
     rows = words.select("word", "n", F.inline(sides)).withColumn("key", F.concat("from", F.right("side", F.lit(2))))
-    # One row for each pair of characters and direction.
+    # One row for each pair of characters and direction, so its size is bounded by the alphabet's.
     sizes = rows.groupBy("key").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
     small = words.count() // block + 1
-    rows = rows.join(sizes, "key").withColumn(
+    rows = rows.join(F.broadcast(sizes), "key").withColumn(
         "group", F.when(F.col("blocks") > 1, F.col("key")).otherwise(F.concat("from", F.pmod(F.xxhash64("key"), F.lit(small)))))
     own = F.pmod(F.xxhash64("word"), F.col("blocks")).cast("int")
     all_blocks = F.sequence(F.lit(0), F.col("blocks") - 1)
