@@ -6,8 +6,7 @@ operators instead range-partition the rows on (group, order), so a large
 group spans many tasks, and then correct each task's local numbers with an
 offset:
 
-1. ``repartitionByRange`` on the group and order keys.  Rows with equal keys
-   always land in the same range partition, so ties never straddle tasks.
+1. ``repartitionByRange`` on the group and order keys.
 2. The partitioned rows are checkpointed to the shared checkpoint folder with
    their partition id as a segment number; both later steps read the same
    materialised segments.
@@ -17,9 +16,7 @@ offset:
    ``partitions + groups`` rows; a running total over segments gives each
    segment's offset, and that small table is broadcast back.
 
-Row numbers and running sums need a total order (end it with an id), so no
-block of equal keys can grow large; ranks are built on row numbers for the
-same reason.
+Every order ends with an id, so no block of equal keys can grow large.
 """
 
 from __future__ import annotations
@@ -76,18 +73,30 @@ def rank_within(
 ) -> DataFrame:
     """SQL ``rank()`` within ``groups`` by ``value``: ties share a rank and leave a gap.
 
-    A rank is the first row number its value gets in the group.  Rows are
-    numbered in a total order (value, then ``tiebreak``), so even a value
-    shared by a huge number of rows spreads over many tasks; the smallest
-    number per (group, value) is a partially aggregated group-by, joined back.
+    Segments are cut in a total order (value, then ``tiebreak``), so a value shared by a huge number of rows
+    spreads over many tasks.  Where such a tie crosses into a segment, its rank is taken from the segment in
+    which it began; that needs only each segment's first and last value.
     """
     direction = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_first()
-    numbered = row_number_within(df, groups, [direction, F.col(tiebreak).asc_nulls_first()], "_rn", partitions=partitions)
-    firsts = numbered.groupBy(*groups, value).agg(F.min("_rn").alias("_first"))
-    keys = [*groups, value]
-    cond = reduce(lambda a, b: a & b, [numbered[k].eqNullSafe(firsts[k]) for k in keys])
-    joined = numbered.join(firsts, cond, "inner").select(numbered["*"], firsts["_first"])
-    return joined.withColumn(out, F.col("_first").cast("int")).drop("_rn", "_first")
+    seg = _segmented(df, groups, [direction, F.col(tiebreak).asc_nulls_first()], partitions)
+    local = seg.withColumn("_local", F.rank().over(Window.partitionBy(_SEG, *groups).orderBy(direction)))
+    ends = local.groupBy(_SEG, *groups).agg(
+        F.count(F.lit(1)).alias("_size"), F.min_by(F.struct(value), "_local").alias("_first"),
+        F.max_by(F.struct(value), "_local").alias("_last"), F.max("_local").alias("_last_rank"),
+    )
+    by_segment = Window.partitionBy(*groups).orderBy(_SEG)
+    placed = ends.withColumn(
+        "_offset", F.coalesce(F.sum("_size").over(by_segment.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    placed = placed.withColumn("_began", F.min(F.col("_offset") + F.col("_last_rank")).over(Window.partitionBy(*groups, "_last")))
+    carried = F.when(F.lag("_last").over(by_segment) == F.col("_first"), F.lag("_began").over(by_segment))
+    bounds = placed.select(F.col(_SEG).alias("_o_seg"), *[F.col(g).alias(f"_o_{g}") for g in groups], "_first", "_offset",
+                           carried.alias("_carried"))
+    conds = [local[_SEG] == bounds["_o_seg"]] + [local[g].eqNullSafe(bounds[f"_o_{g}"]) for g in groups]
+    joined = local.join(F.broadcast(bounds), reduce(lambda a, b: a & b, conds), "inner")
+    crossing = F.col("_carried").isNotNull() & (F.struct(value) == F.col("_first"))
+    rank = F.when(crossing, F.col("_carried")).otherwise(F.col("_offset") + F.col("_local"))
+    return joined.withColumn(out, rank.cast("int")).drop(
+        "_local", "_first", "_offset", "_carried", _SEG, "_o_seg", *[f"_o_{g}" for g in groups])
 
 
 def row_number_within(

@@ -58,8 +58,8 @@ def lapsed_writers(ctx: RunContext) -> DataFrame:
     recent = F.col("age").between(0, r - 1)
     prior = F.col("age").between(r, 2 * r - 1)
     per = focal.groupBy("rel_id").agg(
-        F.coalesce(F.sum(F.when(recent, F.col("focal_trx"))), F.lit(0.0)).alias("recent_trx"),
-        F.coalesce(F.sum(F.when(prior, F.col("focal_trx"))), F.lit(0.0)).alias("prior_trx"),
+        F.coalesce(metrics.exact_sum(F.when(recent, F.col("focal_trx"))), F.lit(0.0)).alias("recent_trx"),
+        F.coalesce(metrics.exact_sum(F.when(prior, F.col("focal_trx"))), F.lit(0.0)).alias("prior_trx"),
         F.max(F.when(prior & (F.col("focal_trx") > 0), F.col("week_ending"))).alias("_last"),
     ).where((F.col("prior_trx") > 0) & (F.col("recent_trx") <= 0))
     t = ctx.tables

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fieldreports.functions.text import zip5
 from fieldreports.operators import calls as calls_ops
 from fieldreports.operators.joins import dimension
+from fieldreports.operators.metrics import exact_sum
 from fieldreports.plans.context import RunContext
 
 
@@ -42,7 +43,7 @@ def unaligned_writers(ctx: RunContext) -> DataFrame:
     """Report-year market writers whose ZIP places them in no territory, with the reason."""
     spec = ctx.spec
     year = ctx.weeks.where(F.col("age").between(0, spec.report_weeks - 1))
-    writers = year.groupBy("rel_id").agg(F.sum("market_trx").alias("market_trx")).where(F.col("market_trx") > 0)
+    writers = year.groupBy("rel_id").agg(exact_sum("market_trx").alias("market_trx")).where(F.col("market_trx") > 0)
     alignment = dimension(ctx.tables.zip_alignment.select(F.col("zip").alias("_zip"), F.col("territory").alias("_t")))
     people = ctx.tables.prescribers.select("rel_id", "zip", zip5("zip").alias("zip5"))
     placed = people.join(alignment, people["zip5"] == alignment["_zip"], "left")

@@ -19,6 +19,7 @@ from fieldreports.operators.addresses import resolve_address
 from fieldreports.operators.joins import dimension
 from fieldreports.operators.ordering import row_number_within
 from fieldreports.plans.context import RunContext
+from fieldreports.spec import ReportSpec
 
 IDENTITY = (
     "pdrp_indicator", "last_name", "first_name", "middle_initial", "title", "address1", "address2",
@@ -73,6 +74,12 @@ def _sheet_order(restricted: Column) -> list[Column]:
     ]
 
 
+def on_sheet(spec: ReportSpec) -> Column:
+    """Whether a placed row is listed: writers on region and district sheets, ranked ones on territory sheets."""
+    return (F.col("level").isin("region", "district") & (F.col("focal_trx") > 0)) | (
+        (F.col("level") == "territory") & (F.col("terr_rank") < F.lit(spec.rank_limit)))
+
+
 def ranked_sheets(ctx: RunContext, detail: DataFrame, policy: str | None = None) -> DataFrame:
     """Rows of every main sheet, privacy applied, numbered in sheet order from row 2."""
     spec = ctx.spec
@@ -80,11 +87,7 @@ def ranked_sheets(ctx: RunContext, detail: DataFrame, policy: str | None = None)
     counts = calls_ops.call_counts(ctx.tables.call_log, ctx.data_week, spec)
     with_calls = calls_ops.attach_calls(detail, counts)
     placed = geo.fan_out(with_calls, report_areas(ctx), tuple(spec.ranked_levels))
-    selected = placed.where(
-        (F.col("level").isin("region", "district") & (F.col("focal_trx") > 0))
-        | ((F.col("level") == "territory") & (F.col("terr_rank") < F.lit(spec.rank_limit)))
-    )
-    classified = privacy.split_privacy(selected)
+    classified = privacy.split_privacy(placed.where(on_sheet(spec)))
     restricted = F.col("privacy") == F.lit("restricted")
     if policy == "strict":
         classified = classified.where(~restricted | privacy.eligible(spec))
@@ -224,7 +227,7 @@ def sunset_writers(ctx: RunContext) -> DataFrame:
     retired = t.products.where(F.col("discontinued_on") <= F.lit(ctx.data_week)).select("product").distinct()
     this_week = facts_in_ages(ctx.facts, ctx.data_week, 0, 0).join(dimension(retired), "product", "left_semi")
     per = this_week.groupBy("rel_id").agg(
-        F.sum(F.coalesce("trx", F.lit(0.0))).alias("retired_trx_this_week")
+        metrics.exact_sum(F.coalesce("trx", F.lit(0.0))).alias("retired_trx_this_week")
     ).where(F.col("retired_trx_this_week") > 0)
     aligned = geo.align_by_zip(listable_prescribers(ctx), t.zip_alignment, ctx.spec.unassigned)
     placed = geo.fan_out(per.join(aligned, "rel_id", "inner"), report_areas(ctx), tuple(ctx.spec.ranked_levels))

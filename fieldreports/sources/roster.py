@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from fieldreports.operators.joins import dimension
 
 # One field with the comma before it: quoted with doubled inner quotes, or plain.
-_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+# Possessive, so that long fields need no stack.
+_FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
 
 # Roster header names and the columns they load into.
 ROSTER_FIELDS = (

@@ -22,6 +22,14 @@ def test_roster_of_forty_columns(spark):
     assert [tuple(r) for r in rows] == [(1, "0101", 'North, "upper"', "Rep", None, "Doe", "a@example.com", "2026-01-01")]
 
 
+def test_roster_field_of_any_length(spark):
+    note = 'a, ""b"" ' * 12_000
+    exports = spark.createDataFrame(
+        [("r.csv", 0, "Geo ID,Role,First Name"), ("r.csv", 1, f'01,"{note}",Ann')], "file_name string, line_no int, line string")
+    row = load_roster(exports, exports.select("file_name").distinct(), header_line=0).first()
+    assert (row.geo_id, row.role, row.first_name) == ("01", note.replace('""', '"'), "Ann")
+
+
 def test_equal_totals_are_equal_in_any_order(spark):
     parts = [0.1, 0.7, 2.999, 0.003, 1.1, 0.2, 5.397]
     rows = [("a", x) for x in parts] + [("b", x) for x in reversed(parts)] + [("c", 10.499)]

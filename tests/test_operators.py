@@ -15,6 +15,7 @@ from fieldreports.operators import metrics, privacy
 from fieldreports.operators.calls import call_counts
 from fieldreports.operators.ordering import rank_within, row_number_within, sum_before
 from fieldreports.operators.weeks import age_of, month_relabel
+from fieldreports.plans.ranked import on_sheet
 from fieldreports.spec import DEFAULT_SPEC
 
 DW = dt.date(2026, 7, 31)
@@ -53,8 +54,9 @@ def test_new_writers_lookback_edges(spark):
 
 
 def test_share_and_zero_market(spark):
-    df = spark.createDataFrame([("a", 5.0, 20.0), ("b", 0.0, 0.0)], "rel_id string, focal_trx double, market_trx double")
-    got = {r.rel_id: r.share for r in df.select("rel_id", F.try_divide("focal_trx", "market_trx").alias("share")).collect()}
+    sums = ", ".join(f"{c} double" for c in ("focal_trx", "market_trx", "recent_focal", "prior_focal", "recent_market", "prior_market"))
+    df = spark.createDataFrame([("a", 5.0, 20.0, *[1.0] * 4), ("b", 0.0, 0.0, *[0.0] * 4)], f"rel_id string, {sums}")
+    got = {r.rel_id: r.share for r in metrics.with_share_and_trends(df, DEFAULT_SPEC).collect()}
     assert got == {"a": 0.25, "b": None}
 
 
@@ -118,8 +120,9 @@ def test_selection_thresholds(spark):
         [("a", 0.0, None), ("b", 0.5, 9999), ("c", 3.0, 10000), ("d", 1.0, None)],
         "rel_id string, focal_trx double, terr_rank int",
     )
-    assert {r.rel_id for r in df.where(F.col("focal_trx") > 0).collect()} == {"b", "c", "d"}
-    assert {r.rel_id for r in df.where(F.col("terr_rank") < 10000).collect()} == {"b"}
+    placed = df.withColumn("level", F.explode(F.array(F.lit("region"), F.lit("district"), F.lit("territory"))))
+    listed = {(r.level, r.rel_id) for r in placed.where(on_sheet(DEFAULT_SPEC)).collect()}
+    assert listed == {(level, who) for level in ("region", "district") for who in "bcd"} | {("territory", "b")}
 
 
 def test_privacy_classes(spark):
@@ -221,3 +224,14 @@ def test_rank_within_spreads_one_huge_tie(spark):
     got = rank_within(df, ["grp"], "v", "r", tiebreak="id", partitions=6)
     want = df.withColumn("r", F.rank().over(Window.partitionBy("grp").orderBy(F.col("v").desc())))
     assert sorted(got.select("id", "r").collect()) == sorted(want.select("id", "r").collect())
+
+
+@pytest.mark.parametrize("descending", [True, False])
+def test_ranks_of_ties_that_cross_several_segments(spark, descending):
+    values = [7.0] * 40 + [5.0] * 200 + [3.0] * 3 + [2.0] * 90 + [None] * 30
+    rows = [(f"id{i:04d}", g, v) for g in ("a", None) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "id string, grp string, v double")
+    got = {(r.id, r.grp): r.r for r in rank_within(df, ["grp"], "v", "r", tiebreak="id", descending=descending, partitions=12).collect()}
+    order = [v for v in values if v is not None]
+    places = sorted(order, reverse=True) + [None] * 30 if descending else [None] * 30 + sorted(order)
+    assert got == {(i, g): places.index(v) + 1 for i, g, v in rows}
