@@ -73,5 +73,18 @@ def fill_placeholders(template: Column, replacements: list[tuple[str, Column]])
     return out
 
 
+def delimited(columns: list[Column | str]) -> Column:
+    """One line of comma-separated text.
+
+    Values that are empty, hold a comma, quote or line break, or begin or end with a blank stand in double
+    quotes, inner quotes doubled; NULL is an unquoted empty field.
+    """
+    def field(c: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(c.isNull(), "").when(c.rlike(r'^$|^\s|\s$|[,"\r\n]'), quoted).otherwise(c)
+
+    return F.concat_ws(",", *[field(_c(c).cast("string")) for c in columns])
+
+
 def strip_newlines(col: Column | str) -> Column:
     return F.replace(_c(col), F.lit("\n"), F.lit(""))

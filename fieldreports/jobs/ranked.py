@@ -323,21 +323,21 @@ located AS (SELECT a.rel_id, a.region, a.district, a.territory, t.retired_trx_th
 SELECT f.level, f.area, f.rel_id, f.retired_trx_this_week FROM (""" + fan("located") + """) f
 JOIN report_names r ON r.level = f.level AND r.area = f.area"""
 
-_BUNDLE_CHAIN = (
+BUNDLE_CHAIN = (
     "WITH " + RANKED_CHAIN + ",\n" + sheet_rows("standard") + ",\n" + NEW_WRITERS_BODY + ",\n" + NTW_ROWS
     + ",\n" + BUNDLE_SHEETS
 )
 
-REPORT_BUNDLES_SQL = _BUNDLE_CHAIN + """
+REPORT_BUNDLES_SQL = BUNDLE_CHAIN + """
 SELECT bundle_level, bundle_area, sheet_no, sheet_kind, sheet_level, sheet_area, row_no, rel_id FROM bundles"""
 
-SHEET_MANIFEST_SQL = _BUNDLE_CHAIN + """
+SHEET_MANIFEST_SQL = BUNDLE_CHAIN + """
 SELECT s.bundle_level, s.bundle_area, s.sheet_no, s.sheet_kind, s.sheet_level, s.sheet_area,
   (SELECT count(*) FROM all_rows r WHERE r.sheet_kind = s.sheet_kind AND r.level = s.sheet_level
      AND r.area = s.sheet_area) AS rows
 FROM sheets s"""
 
-RANKED_REPORT_SQL = _BUNDLE_CHAIN + """
+RANKED_REPORT_SQL = BUNDLE_CHAIN + """
 SELECT dw.data_week, b.bundle_level, b.bundle_area,
   CASE b.bundle_level
     WHEN 'region' THEN 'Field region ' || dw.data_week_label || ' ' || b.bundle_area

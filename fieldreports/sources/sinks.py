@@ -1,6 +1,6 @@
 """Writing report tables.
 
-Two write shapes cover every output:
+Two write shapes cover every table:
 
 * ``write_table`` replaces a whole table (the resolved facts, the weekly
   fact table, the quarantine list).
@@ -9,7 +9,9 @@ Two write shapes cover every output:
   overwrite mode; other weeks are sibling directories and stay untouched, and
   a rerun leaves no bundle or sheet of an earlier run behind.
 
-Both are idempotent: rerunning after a stop rewrites the same rows.
+``write_text_files`` exports rows as files for readers without Spark.
+
+All are idempotent: rerunning after a stop rewrites the same rows.
 """
 
 from __future__ import annotations
@@ -49,6 +51,27 @@ def write_week(df: DataFrame, root: str, data_week: dt.date, partition_by: tuple
     write_table(body, week_path(root, data_week), partition_by, order_by)
 
 
+def write_text_files(lines: DataFrame, names: dict[int, str], folder: str) -> None:
+    """Replace ``folder`` by one text file for each entry of ``names`` (number to path below ``folder``).
+
+    ``lines`` has ``file`` (a number of ``names``), ``line_no`` and ``line``; a file's lines are written in order
+    by one task, which streams them from a sort on disk.  Spark names its files itself, so each is
+    moved to its own name afterwards; a rerun after a stop starts from an empty folder.
+    """
+    spark = lines.sparkSession
+    ordered = lines.repartition("file").sortWithinPartitions("file", "line_no").select("file", "line")
+    ordered.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("file").text(folder)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for number, name in names.items():
+        written, target = path(f"{folder}/file={number}"), path(f"{folder}/{name}")
+        (part,) = [f.getPath() for f in fs.listStatus(written) if not f.getPath().getName().startswith(("_", "."))]
+        fs.mkdirs(target.getParent())
+        if not fs.rename(part, target):
+            raise OSError(f"could not name {target}")
+        fs.delete(written, True)
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a written table with the schema it was written with (partition columns included)."""
     return spark.read.schema(schema).option("basePath", path).parquet(path)
