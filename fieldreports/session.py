@@ -69,3 +69,15 @@ def checkpoint_root(spark: SparkSession) -> str:
         configured = output_root(spark) + "/_checkpoints"
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")
+
+
+def file_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the cluster's file system."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file on the cluster's file system, unless it exists."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).createNewFile(hpath)

@@ -7,6 +7,7 @@ counts are doubles because the vendor projects fractional values.
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    BooleanType,
     DateType,
     DoubleType,
     IntegerType,
@@ -77,6 +78,16 @@ CALL_LOG = _struct(
     *_strings(*[f"custom_{i}" for i in range(1, 6)]),
 )
 
+CALL_CHANGES = _struct(
+    ("change_id", LongType()),
+    ("call_id", StringType()),
+    ("changed_at", TimestampType()),
+    ("deleted", BooleanType()),
+    *_strings("account_id", "call_status", "call_activity_type"),
+    ("call_date_time", TimestampNTZType()),
+    *_strings("territory", "rep_id"),
+)
+
 ZIP_ALIGNMENT = _struct(
     *_strings("zip", "territory", "terr_number", "district", "dist_number", "region", "reg_number")
 )
@@ -113,6 +124,7 @@ SCHEMAS: dict[str, StructType] = {
     "prescribers": PRESCRIBERS,
     "call_plan": CALL_PLAN,
     "call_log": CALL_LOG,
+    "call_changes": CALL_CHANGES,
     "zip_alignment": ZIP_ALIGNMENT,
     "products": PRODUCTS,
     "week_calendar": WEEK_CALENDAR,

@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, StructField, StructType
 
 
-def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), order_by: tuple[str, ...] = ()) -> None:
-    """Replace the table at ``path``.
+def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), order_by: tuple[str, ...] = (),
+                keep_others: bool = False) -> None:
+    """Replace the table at ``path``, or with ``keep_others`` only the partitions ``df`` has rows for.
 
     A partitioned table is first range-partitioned on its partition columns
     plus ``order_by``: each task then writes a contiguous slice, so the file
@@ -34,7 +35,7 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), or
     if partition_by:
         keys = (*partition_by, *order_by)
         df = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if keep_others else "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -1,16 +1,12 @@
-"""Keep 13-week call counts per account current from a stream of call records.
+"""Keep call counts current from a stream of call records.
 
-A call_id seen again replaces its earlier version, so a call can move in or
-out of the count (a planned call later submitted, say).  Each micro-batch:
+A call_id seen again replaces its earlier version, so a call can move to another account or day, or in or
+out of the count (a planned call later submitted, say).  Spark's state store holds the versions of each
+call with the time of the micro-batch that brought them.  Every batch writes what it changed in the count
+of each account and day: plus one where a call now counts, minus one where it did before.  It never
+reads earlier calls, and a replayed batch rewrites its own changes.
 
-1. writes its call versions as segment ``batch_id`` of a call table (a
-   replayed batch rewrites its own segment);
-2. recounts only the accounts the batch touched, from the newest version of
-   each of their calls in segments up to this batch, and writes those counts
-   as segment ``batch_id`` of the count table (zero counts included, so an
-   account can drop out).
-
-Readers take each account's count from its newest segment.
+Readers add up the days of the window they want, so the window can move without new calls.
 """
 
 from __future__ import annotations
@@ -19,84 +15,71 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
-from fieldreports.operators.calls import call_window
 from fieldreports.spec import ReportSpec
 from fieldreports.streaming.sources import is_directory, read_stream, stream_locations
 
-CALL_FIELDS = ("call_id", "account_id", "call_status", "call_date_time")
+CHANGE_SCHEMA = StructType([
+    StructField("account_id", StringType()), StructField("day", DateType()), StructField("change", LongType()),
+    StructField("batch_id", LongType()),
+])
 
 
-def _latest_calls(calls: DataFrame) -> DataFrame:
-    """Newest version of each call_id: greatest batch, then greatest value within a batch."""
-    latest = calls.groupBy("call_id").agg(
-        F.max_by(F.struct(*CALL_FIELDS[1:]), F.struct("batch_id", *CALL_FIELDS[1:])).alias("_c")
-    )
-    return latest.select("call_id", *[F.col(f"_c.{c}").alias(c) for c in CALL_FIELDS[1:]])
+def call_versions(records: DataFrame, spec: ReportSpec) -> DataFrame:
+    """Streaming aggregation: all versions of each call, each with whether and where it counts.
 
+    ``seen`` is the time of the micro-batch, which a replay repeats.  State grows with the batches that
+    bring a call, usually one or two.
+    """
+    counts = F.coalesce((F.col("call_status") == spec.call_status) & F.col("call_date_time").isNotNull(), F.lit(False))
+    version = F.struct(F.current_timestamp().alias("seen"), "account_id", F.to_date("call_date_time").alias("day"), counts.alias("counts"))
+    return records.select("call_id", version.alias("version")).groupBy("call_id").agg(F.collect_set("version").alias("versions"))
 
-def count_calls(calls: DataFrame, data_week: dt.date, spec: ReportSpec) -> DataFrame:
-    start, end = call_window(data_week, spec.call_window_days)
-    ts = F.col("call_date_time")
-    counted = (F.col("call_status") == F.lit(spec.call_status)) & (ts >= F.lit(start).cast("timestamp_ntz")) & (
-        ts < F.lit(end).cast("timestamp_ntz")
-    )
-    return calls.groupBy("account_id").agg(F.count_distinct(F.when(counted, F.col("call_id"))).alias("calls"))
 
+def count_changes(calls: DataFrame) -> DataFrame:
+    """What a batch's calls change in the count of each account and day.
+
+    Of several versions in one batch the greatest counts, so their order does not matter.
+    """
+    versions = F.array_sort("versions")
+    now = F.element_at(versions, -1)
+    both = calls.select(now.alias("now"), F.try_element_at(F.filter(versions, lambda v: v["seen"] < now["seen"]), F.lit(-1)).alias("before"))
+    steps = both.select(F.explode(F.array(
+        F.struct("now.account_id", "now.day", "now.counts", F.lit(1).alias("change")),
+        F.struct("before.account_id", "before.day", "before.counts", F.lit(-1).alias("change")))).alias("s")).select("s.*")
+    return steps.where("counts").groupBy("account_id", "day").agg(F.sum("change").alias("change")).where("change <> 0")
 
-def upsert_counts(spark: SparkSession, calls_table: str, counts_table: str, data_week: dt.date, spec: ReportSpec):
+
+def write_changes(table: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*CALL_FIELDS).dropDuplicates().write.mode("overwrite").parquet(
-            f"{calls_table}/batch_id={batch_id}"
-        )
-        history = spark.read.option("basePath", calls_table).parquet(calls_table).where(
-            F.col("batch_id") <= batch_id
-        )
-        this_batch = history.where(F.col("batch_id") == batch_id)
-        changed_calls = this_batch.select("call_id").distinct()
-        touched = (
-            this_batch.select("account_id")
-            .unionByName(history.join(changed_calls, "call_id", "left_semi").select("account_id"))
-            .distinct()
-        )
-        # A call may have moved to another account, so its newest version is chosen from all its versions.
-        their_calls = history.join(touched, "account_id", "left_semi").select("call_id").distinct()
-        current = _latest_calls(history.join(their_calls, "call_id", "left_semi").select(*CALL_FIELDS, "batch_id"))
-        counts = touched.join(count_calls(current, data_week, spec), "account_id", "left").select(
-            "account_id", F.coalesce("calls", F.lit(0)).cast("long").alias("calls")
-        )
-        counts.write.mode("overwrite").parquet(f"{counts_table}/batch_id={batch_id}")
+        count_changes(batch).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
     return write
 
 
-def run_stream(spark: SparkSession, data_dir: str, data_week: dt.date, spec: ReportSpec,
-               out_dir: str | None = None, max_files_per_trigger: int | None = None) -> str:
-    """Process every call record available now, then stop; returns the count table folder."""
-    calls_table, checkpoint = stream_locations(spark, data_dir, "call_log", out_dir, companions=("_counts",))
-    counts_table = calls_table + "_counts"
-    records = read_stream(spark, data_dir, "call_log", max_files_per_trigger).select(*CALL_FIELDS)
+def run_stream(spark: SparkSession, data_dir: str, spec: ReportSpec, out_dir: str | None = None,
+               max_files_per_trigger: int | None = None) -> str:
+    """Process every call record available now, then stop; returns the folder of the daily counts."""
+    table, checkpoint = stream_locations(spark, data_dir, "call_log", out_dir)
+    records = read_stream(spark, data_dir, "call_log", max_files_per_trigger)
     query = (
-        records.writeStream.foreachBatch(upsert_counts(spark, calls_table, counts_table, data_week, spec))
+        call_versions(records, spec).writeStream.outputMode("update")
+        .foreachBatch(write_changes(table))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return counts_table
-
-
-COUNT_SEGMENT_SCHEMA = StructType([
-    StructField("account_id", StringType()), StructField("calls", LongType()), StructField("batch_id", LongType()),
-])
+    return table
 
 
-def read_counts(spark: SparkSession, counts_table: str) -> DataFrame:
-    """Each account's count from its newest segment; accounts at zero are left out."""
-    if is_directory(spark, counts_table):
-        segments = spark.read.schema(COUNT_SEGMENT_SCHEMA).option("basePath", counts_table).parquet(counts_table)
+def read_counts(spark: SparkSession, table: str, data_week: dt.date, spec: ReportSpec) -> DataFrame:
+    """Calls of each account in the window ending on ``data_week``; accounts without any are left out."""
+    if is_directory(spark, table):
+        changes = spark.read.schema(CHANGE_SCHEMA).option("basePath", table).parquet(table)
     else:
-        segments = spark.createDataFrame([], COUNT_SEGMENT_SCHEMA)
-    latest = segments.groupBy("account_id").agg(F.max_by("calls", "batch_id").alias("calls"))
-    return latest.where(F.col("calls") > 0).select("account_id", F.col("calls").cast("long").alias("calls"))
+        changes = spark.createDataFrame([], CHANGE_SCHEMA)
+    first = data_week - dt.timedelta(days=spec.call_window_days - 1)
+    window = changes.where(F.col("day").between(F.lit(first), F.lit(data_week)))
+    return window.groupBy("account_id").agg(F.sum("change").alias("calls")).where("calls > 0")

@@ -6,10 +6,8 @@ replayed rows no-ops, and the aggregation keeps the row with the greatest
 ``loaded_at``, so a late arrival of an older version never replaces a newer
 one and no row is dropped for lateness.
 
-Each micro-batch emits the records it changed (update mode).  They are
-upserted into the table as a segment keyed by batch id: a replayed batch
-rewrites its own segment, so a restart neither loses nor double-applies a
-batch.  Readers resolve each record to its newest version across segments.
+Each micro-batch emits the records it changed (update mode), which are merged into the
+resolved fact table by record_id.
 """
 
 from __future__ import annotations
@@ -18,13 +16,16 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType, TimestampType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from fieldreports.operators.weeks import age_of
 from fieldreports.sources.schemas import RX_WEEKLY
-from fieldreports.streaming.sources import is_directory, read_stream, stream_locations
+from fieldreports.streaming.merged import merge_batch, read_merged
+from fieldreports.streaming.sources import read_stream, stream_locations
 
 _CARRIED = ("rel_id", "outlet_id", "product", "week_ending", "trx", "nrx")
+FACT_SCHEMA = StructType([*[f for f in RX_WEEKLY.fields if f.name in ("record_id", "loaded_at", *_CARRIED)],
+                          StructField("version_count", IntegerType())])
 
 
 def current_versions(deliveries: DataFrame) -> DataFrame:
@@ -37,13 +38,11 @@ def current_versions(deliveries: DataFrame) -> DataFrame:
     ).select("record_id", *[F.col(f"_row.{c}").alias(c) for c in _CARRIED], "loaded_at", "version_count")
 
 
-def upsert_segment(table: str):
-    """foreachBatch sink writing a batch's changed records as segment ``batch_id``."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
-
-    return write
+def newest(facts: DataFrame) -> DataFrame:
+    """The newest version of each record, with the most versions counted so far."""
+    latest = facts.groupBy("record_id").agg(
+        F.max_by(F.struct(*_CARRIED, "loaded_at", "version_count"), F.struct("loaded_at", "version_count")).alias("_r"))
+    return latest.select("record_id", "_r.*")
 
 
 def run_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -53,7 +52,7 @@ def run_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     deliveries = read_stream(spark, data_dir, "rx_weekly", max_files_per_trigger)
     query = (
         current_versions(deliveries).writeStream.outputMode("update")
-        .foreachBatch(upsert_segment(table))
+        .foreachBatch(lambda batch, batch_id: merge_batch(batch, batch_id, table, FACT_SCHEMA, "record_id", newest))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -62,23 +61,7 @@ def run_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     return table
 
 
-SEGMENT_SCHEMA = StructType([*RX_WEEKLY.fields[:1], *[f for f in RX_WEEKLY.fields if f.name in _CARRIED],
-                             StructField("loaded_at", TimestampType()), StructField("version_count", IntegerType()),
-                             StructField("batch_id", LongType())])
-
-
 def read_resolved(spark: SparkSession, table: str, data_week: dt.date) -> DataFrame:
-    """The resolved facts: each record's newest version across all segments, with its age."""
-    if is_directory(spark, table):
-        segments = spark.read.schema(SEGMENT_SCHEMA).option("basePath", table).parquet(table)
-    else:
-        segments = spark.createDataFrame([], SEGMENT_SCHEMA)
-    latest = segments.groupBy("record_id").agg(
-        F.max_by(F.struct(*_CARRIED, "loaded_at", "version_count"),
-                 F.struct("loaded_at", "version_count")).alias("_r")
-    )
-    return latest.select(
-        "record_id", *[F.col(f"_r.{c}").alias(c) for c in _CARRIED], F.col("_r.loaded_at").alias("loaded_at"),
-        age_of(F.col("_r.week_ending"), data_week).alias("age"),
-        F.col("_r.version_count").cast("int").alias("version_count"),
-    )
+    """The resolved facts with their age in ``data_week``."""
+    return read_merged(spark, table, FACT_SCHEMA).select(
+        "record_id", *_CARRIED, "loaded_at", age_of("week_ending", data_week).alias("age"), "version_count")

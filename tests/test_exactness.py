@@ -2,14 +2,8 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import functions as F
-
 from fieldreports.operators.metrics import exact_sum
 from fieldreports.sources.roster import ROSTER_FIELDS, load_roster
-from fieldreports.spec import DEFAULT_SPEC
-from fieldreports.streaming import call_counts
 from fieldreports.streaming.sources import stream_locations
 
 
@@ -37,19 +31,6 @@ def test_equal_totals_are_equal_in_any_order(spark):
     assert {r.t for r in sums.collect()} == {10.499}
 
 
-def test_moved_call_leaves_its_first_account(spark, out_dir):
-    week = dt.date(2026, 7, 31)
-    write = call_counts.upsert_counts(spark, f"{out_dir}/calls", f"{out_dir}/counts", week, DEFAULT_SPEC)
-    batches = [[("c1", "A")], [("c1", "B")], [("c2", "A")]]
-    for number, calls in enumerate(batches):
-        rows = spark.createDataFrame(calls, "call_id string, account_id string").select(
-            "call_id", "account_id", F.lit(DEFAULT_SPEC.call_status).alias("call_status"),
-            F.lit("2026-07-20 10:00:00").cast("timestamp_ntz").alias("call_date_time"))
-        write(rows, number)
-    counts = {r.account_id: r.calls for r in call_counts.read_counts(spark, f"{out_dir}/counts").collect()}
-    assert counts == {"A": 1, "B": 1}
-
-
 def test_stream_checkpoint_is_beside_its_table(spark, out_dir):
     table, checkpoint = stream_locations(spark, "/inputs", "call_log", out_dir)
     assert checkpoint.startswith(f"{out_dir}/streams/") and (table, checkpoint) == stream_locations(
