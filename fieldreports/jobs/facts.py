@@ -10,23 +10,11 @@ from fieldreports.jobs.sql_parts import BASKET, DATA_WEEK, RESOLVED
 from fieldreports.operators import facts as facts_ops
 from fieldreports.operators import weeks
 from fieldreports.plans.context import RunContext
+from fieldreports.plans.resolved import merge_deliveries
 from fieldreports.session import output_root
 from fieldreports.sources.sinks import read_table, write_table
 from fieldreports.spec import DEFAULT_SPEC, ReportSpec
 
-RESOLVED_SCHEMA = StructType([
-    StructField("record_id", LongType()),
-    StructField("rel_id", StringType()),
-    StructField("outlet_id", LongType()),
-    StructField("product", StringType()),
-    StructField("trx", DoubleType()),
-    StructField("nrx", DoubleType()),
-    StructField("loaded_at", TimestampType()),
-    StructField("age", IntegerType()),
-    StructField("version_count", IntegerType()),
-    StructField("week_ending", DateType()),
-])
-
 WEEKLY_SCHEMA = StructType([
     StructField("rel_id", StringType()),
     StructField("product", StringType()),
@@ -56,11 +44,8 @@ def resolved_facts_path(spark: SparkSession, out_dir: str | None = None) -> str:
 
 
 def write_resolved_facts(ctx: RunContext, out_dir: str | None = None) -> DataFrame:
-    """Resolve every delivery, write the table partitioned by week_ending and read it back."""
-    path = resolved_facts_path(ctx.spark, out_dir)
-    resolved = facts_ops.resolve_deliveries(ctx.tables.rx_weekly, ctx.data_week)
-    write_table(resolved.select(*[f.name for f in RESOLVED_SCHEMA.fields]), path, ("week_ending",), ("record_id",))
-    return read_table(ctx.spark, path, RESOLVED_SCHEMA)
+    """Merge new deliveries into the resolved table (partitioned by week_ending) and read it back."""
+    return merge_deliveries(ctx, resolved_facts_path(ctx.spark, out_dir))
 
 
 def load_rx_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None = None,
