@@ -14,8 +14,7 @@ from fieldreports.operators import geography as geo
 from fieldreports.operators import privacy
 from fieldreports.operators.addresses import resolve_address as resolve_address_op
 from fieldreports.operators.joins import dimension
-from fieldreports.plans import delivery, quality, ranked, summary
-from fieldreports.plans import movement
+from fieldreports.plans import delivery, disclosure, history, movement, quality, ranked, summary
 from fieldreports.plans.context import RunContext, materialize
 from fieldreports.session import output_root
 from fieldreports.sources.sinks import read_week, write_week
@@ -215,6 +214,18 @@ def area_summary(spark: SparkSession, data_dir: str, spec: ReportSpec = DEFAULT_
     return summary.area_summary(detail, ranked.new_writer_geography(ctx))
 
 
+def scorecard_history(spark: SparkSession, data_dir: str, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """The area scorecard of each of the last 52 data weeks."""
+    return history.scorecard_history(RunContext(spark, data_dir, spec))
+
+
+def protected_summary(spark: SparkSession, data_dir: str, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """The area scorecard without totals from which an opted-out prescriber's figure would follow."""
+    ctx, detail = _detail(spark, data_dir, spec)
+    detail = materialize(detail.select("rel_id", *geo.LEVELS, "pdrp_indicator", "focal_trx", "market_trx"))
+    return disclosure.protected_summary(summary.area_summary(detail, ranked.new_writer_geography(ctx)), disclosure.withheld_areas(detail))
+
+
 def weekly_area_series(spark: SparkSession, data_dir: str, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
     return summary.weekly_area_series(RunContext(spark, data_dir, spec))
 
@@ -360,6 +371,20 @@ SELECT level, area, count(*) AS prescribers, count(*) FILTER (WHERE focal_trx >
   count(*) FILTER (WHERE is_new) AS new_writers
 FROM placed GROUP BY level, area"""
 
+SCORECARD_HISTORY_SQL = "WITH " + BASKET + ",\n" + ALIGNED + """,
+located AS (SELECT b.rel_id, b.age, b.trx, b.is_focal, a.region, a.district, a.territory FROM basket b JOIN aligned a USING (rel_id) WHERE b.age <= 102),
+placed AS (""" + fan("located") + """
+  UNION ALL SELECT 'national', 'national', * FROM located),
+grid AS (SELECT level, area, a FROM (SELECT DISTINCT level, area FROM placed UNION SELECT 'national', 'national'), range(0, 52) t(a)),
+per_writer AS (
+  SELECT g.level, g.area, g.a, p.rel_id, sum(CASE WHEN p.is_focal THEN coalesce(p.trx, 0) ELSE 0 END) AS focal, sum(coalesce(p.trx, 0)) AS market
+  FROM grid g LEFT JOIN placed p ON p.level = g.level AND p.area = g.area AND p.age BETWEEN g.a AND g.a + 51
+  GROUP BY ALL)
+SELECT level, area, CAST(dw.data_week - INTERVAL (7 * a) DAY AS DATE) AS data_week, count(*) FILTER (WHERE focal > 0) AS writers,
+  coalesce(sum(focal), 0) AS focal_trx, coalesce(sum(market), 0) AS market_trx,
+  CASE WHEN coalesce(sum(market), 0) <> 0 THEN sum(focal) / sum(market) END AS share
+FROM per_writer CROSS JOIN dw GROUP BY level, area, a, dw.data_week"""
+
 WEEKLY_AREA_SERIES_SQL = "WITH " + BASKET + ",\n" + ALIGNED + """,
 placed AS (SELECT b.*, a.territory FROM basket b JOIN aligned a USING (rel_id)),
 per_writer AS (
