@@ -137,9 +137,16 @@ class RankedOutputs:
         # manifest and the sheet list; checkpointing them once is cheaper than
         # recomputing their numbering for each use.
         self.ctx = ctx
-        self.main = materialize(ranked.ranked_sheets(ctx, detail))
-        self.ntw = materialize(ranked.new_writer_sheets(ctx))
-        self.sheets = materialize(ranked.bundle_sheets(ctx, self.ntw.select("level", "area")))
+        with_rows = F.lit(not ctx.spec.header_only)
+        self.main = materialize(ranked.ranked_sheets(ctx, detail).where(with_rows))
+        self.ntw = materialize(ranked.new_writer_sheets(ctx).where(with_rows))
+        sheets = ranked.bundle_sheets(ctx, self.ntw.select("level", "area"))
+        if ctx.spec.sample_only:
+            sample = geo.sample_areas(ctx.tables.zip_alignment, ctx.spec.unassigned)
+            for kind in ("bundle", "sheet"):
+                names = dimension(sample.toDF(f"{kind}_level", f"{kind}_area"))
+                sheets = sheets.join(names, names.columns, "left_semi").select(*sheets.columns)
+        self.sheets = materialize(sheets)
 
     def bundles(self) -> DataFrame:
         return ranked.report_bundles(self.sheets, self.main, self.ntw)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from fieldreports.jobs.call_plan import write_call_plan_report
 from fieldreports.jobs.facts import write_resolved_facts
 from fieldreports.jobs.ranked import RankedOutputs, persist_detail, write_ranked_report
-from fieldreports.operators import geography as geo
 from fieldreports.operators.joins import dimension
 from fieldreports.plans import call_plan as plan
 from fieldreports.plans import delivery
@@ -119,47 +118,15 @@ class RunOptions:
     no_send: bool = False
 
 
-def _sample_areas(ctx: RunContext) -> DataFrame:
-    """(level, area) of the test sample: first region, its first district and that district's territories."""
-    ordinals = geo.area_ordinals(ctx.tables.zip_alignment, ctx.spec.unassigned)
-    region = ordinals.where((F.col("level") == "region") & (F.col("ordinal") == 0)).select(F.col("name").alias("_r"))
-    district = ordinals.where((F.col("level") == "district") & (F.col("ordinal") == 0)).join(
-        dimension(region), F.col("parent") == F.col("_r"), "left_semi"
-    ).select(F.col("name").alias("_d"))
-    territories = ordinals.where(F.col("level") == "territory").join(
-        dimension(district), F.col("parent") == F.col("_d"), "left_semi"
-    )
-    return (
-        region.select(F.lit("region").alias("level"), F.col("_r").alias("area"))
-        .unionByName(district.select(F.lit("district").alias("level"), F.col("_d").alias("area")))
-        .unionByName(territories.select("level", F.col("name").alias("area")))
-    )
-
-
 def gate_run(spark: SparkSession, data_dir: str, options: RunOptions = RunOptions(),
              spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
     """The workbooks and messages a run would produce under ``options``, without writing them."""
-    ctx = RunContext(spark, data_dir, spec)
     levels = [lv for lv in options.report_levels if not (options.skip_territories and lv == "territory")]
-    outputs = RankedOutputs(ctx, ranked_plan.ranked_detail(ctx))
-    manifest = outputs.manifest().where(F.col("bundle_level").isin(*levels))
+    ctx = RunContext(spark, data_dir, spec.with_(sample_only=options.test_sample, header_only=options.header_only))
+    manifest = RankedOutputs(ctx, ranked_plan.ranked_detail(ctx)).manifest().where(F.col("bundle_level").isin(*levels))
     if options.skip_territories:
         manifest = manifest.where(F.col("sheet_level") != "territory")
-    if options.header_only:
-        manifest = manifest.where(F.col("sheet_kind") == "main").withColumn("rows", F.lit(0).cast("long"))
-    if options.test_sample:
-        sample = _sample_areas(ctx)
-        manifest = manifest.join(
-            dimension(sample.select(F.col("level").alias("bundle_level"), F.col("area").alias("bundle_area"))),
-            ["bundle_level", "bundle_area"], "left_semi",
-        ).join(
-            dimension(sample.select(F.col("level").alias("sheet_level"), F.col("area").alias("sheet_area"))),
-            ["sheet_level", "sheet_area"], "left_semi",
-        )
-        messages = sample
-    else:
-        messages = delivery.ranked_outbox(ctx).select("level", "area")
-    messages = messages.where(F.col("level").isin(*options.message_levels))
+    messages = delivery.ranked_outbox(ctx).select("level", "area").where(F.col("level").isin(*options.message_levels))
     if options.no_send:
         messages = messages.where(F.lit(False))
     names = delivery.artifact_names(ctx)

@@ -96,6 +96,20 @@ def area_ordinals(zip_alignment: DataFrame, unassigned: str = "*Unassigned") ->
     )
 
 
+def sample_areas(zip_alignment: DataFrame, unassigned: str = "*Unassigned") -> DataFrame:
+    """(level, area) of a test sample: the first region, its first district and that district's territories."""
+    ordinals = area_ordinals(zip_alignment, unassigned)
+
+    def first(level: str) -> DataFrame:
+        return ordinals.where((F.col("level") == level) & (F.col("ordinal") == 0))
+
+    region = first("region").select("level", "name")
+    district = first("district").join(dimension(region.select(F.col("name").alias("parent"))), "parent", "left_semi").select("level", "name")
+    territories = ordinals.where(F.col("level") == "territory").join(
+        dimension(district.select(F.col("name").alias("parent"))), "parent", "left_semi").select("level", "name")
+    return region.union(district).union(territories).select("level", F.col("name").alias("area"))
+
+
 def report_area_names(zip_alignment: DataFrame, unassigned: str = "*Unassigned") -> DataFrame:
     """Distinct (level, area) names that get a ranked report."""
     return (

@@ -138,9 +138,16 @@ def _ranked_artifacts(ctx: RunContext) -> DataFrame:
 
 
 def ranked_outbox(ctx: RunContext) -> DataFrame:
-    """One message per ranked workbook that is written and has a recipient."""
+    """One message per ranked workbook that is written and has a recipient.
+
+    Those of a sample all go to the testers.
+    """
     spec = ctx.spec
-    recipients = recipients_by_level(ctx).where(F.col("to").isNotNull()).drop("number")
+    if spec.sample_only:
+        recipients = geo.sample_areas(ctx.tables.zip_alignment, spec.unassigned).select(
+            "*", _strings(spec.testers).alias("to"), _empty().alias("cc"))
+    else:
+        recipients = recipients_by_level(ctx).where(F.col("to").isNotNull()).drop("number")
     messages = recipients.join(render_messages(ctx), ["level", "area"], "inner")
     named = messages.join(
         dimension(_ranked_artifacts(ctx)),

@@ -64,6 +64,10 @@ class ReportSpec:
     # Levels whose ranked workbooks are written.  A workbook is always whole: its
     # sheets of lower levels do not depend on this.
     workbook_levels: tuple[str, ...] = ("region", "district", "territory")
+    # Test runs of the ranked report: workbooks of the first region, its first district and that
+    # district's territories only, mailed to the testers; and sheets without rows.
+    sample_only: bool = False
+    header_only: bool = False
     # Area levels each report covers, and those that get a message.
     ranked_levels: tuple[str, ...] = ("region", "district", "territory")
     ranked_message_levels: tuple[str, ...] = ("region", "district", "territory")

@@ -57,6 +57,21 @@ def test_switches_gate_workbooks_and_messages(spark, out_dir):
     assert sorted(queued) == sorted(r.artifact_name for r in some if r.has_message)
 
 
+def test_a_sample_run_writes_and_mails_the_sample_only(spark, out_dir):
+    data = folder("sf0.001")
+    full = {(r.report, r.level, r.area): r for r in run.weekly_run(spark, data, out_dir).collect()}
+    for header_only in (False, True):
+        spec = DEFAULT_SPEC.with_(sample_only=True, header_only=header_only)
+        ranked = [r for r in run.weekly_run(spark, data, out_dir, spec).collect() if r.report == "ranked"]
+        levels = [r.level for r in ranked]
+        assert levels.count("region") == levels.count("district") == 1 and levels.count("territory") > 1 and all(r.has_message for r in ranked)
+        territories = [r for r in ranked if r.level == "territory"]
+        assert all(r.rows == (0 if header_only else full["ranked", r.level, r.area].rows) for r in territories)
+        outbox = spark.read.parquet(f"{out_dir}/ranked_outbox").collect()
+        assert {a for m in outbox for a in [*m.to, *m.cc]} == set(DEFAULT_SPEC.testers)
+        assert sorted(m.attachment for m in outbox) == sorted(r.artifact_name for r in ranked)
+
+
 def test_rehearsal_reaches_testers_only(spark, out_dir):
     data = folder("sf0.001")
     real = delivery.call_plan_outbox(spark, data, out_dir).collect()
