@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from fieldreports.jobs.sql_parts import (
     ADDRESSES, ALIGNED, AREAS, BASKET, BUNDLE_SHEETS, CALLS, DETAIL, MONTH_COLUMNS, MONTHS, NEW_WRITERS_BODY,
-    NTW_ROWS, RANKED_CHAIN, REPORT_NAMES, RESOLVED, fan, sheet_rows,
+    NTW_ROWS, RANKED_CHAIN, REPORT_NAMES, RESOLVED, TOTALS, fan, sheet_rows,
 )
 from fieldreports.operators import calls as calls_ops
 from fieldreports.operators import geography as geo
 from fieldreports.operators import privacy
 from fieldreports.operators.addresses import resolve_address as resolve_address_op
 from fieldreports.operators.joins import dimension
-from fieldreports.plans import delivery, disclosure, history, movement, quality, ranked, summary
+from fieldreports.plans import delivery, disclosure, history, movement, persons, quality, ranked, summary
 from fieldreports.plans.context import RunContext, materialize
 from fieldreports.session import output_root
 from fieldreports.sources.sinks import read_week, write_week
@@ -233,6 +233,11 @@ def protected_summary(spark: SparkSession, data_dir: str, spec: ReportSpec = DEF
     return disclosure.protected_summary(summary.area_summary(detail, ranked.new_writer_geography(ctx)), disclosure.withheld_areas(detail))
 
 
+def person_writers(spark: SparkSession, data_dir: str, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Writers ranked as persons over all their practices."""
+    return persons.person_writers(RunContext(spark, data_dir, spec))
+
+
 def weekly_area_series(spark: SparkSession, data_dir: str, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
     return summary.weekly_area_series(RunContext(spark, data_dir, spec))
 
@@ -378,6 +383,20 @@ SELECT level, area, count(*) AS prescribers, count(*) FILTER (WHERE focal_trx >
   count(*) FILTER (WHERE is_new) AS new_writers
 FROM placed GROUP BY level, area"""
 
+PERSON_WRITERS_SQL = "WITH " + TOTALS + ",\n" + ALIGNED + """,
+practices AS (
+  SELECT p.rel_id, p.npi, p.pdrp_indicator, a.territory, t.focal_trx, t.market_trx,
+    CASE WHEN coalesce(p.npi, '') = '' THEN 'r' || p.rel_id ELSE 'n' || p.npi END AS person
+  FROM prescribers p JOIN aligned a USING (rel_id) LEFT JOIN totals t USING (rel_id)),
+persons AS (
+  SELECT min(rel_id) AS rel_id, min(npi) AS npi, count(*) AS practices, count(DISTINCT territory) AS territories,
+    count(*) FILTER (WHERE pdrp_indicator = 'Y') AS opted, sum(focal_trx) AS focal, sum(market_trx) AS market
+  FROM practices GROUP BY person HAVING count(market_trx) > 0)
+SELECT rel_id, npi, practices, territories, opted > 0 AS opted_out, opted BETWEEN 1 AND practices - 1 AS mixed_flags,
+  CASE WHEN opted = 0 THEN focal END AS focal_trx, CASE WHEN opted = 0 THEN market END AS market_trx,
+  CASE WHEN opted = 0 AND focal > 0 THEN 1 + (SELECT count(*) FROM persons o WHERE o.focal > p.focal) END AS national_rank
+FROM persons p"""
+
 SCORECARD_HISTORY_SQL = "WITH " + BASKET + ",\n" + ALIGNED + """,
 located AS (SELECT b.rel_id, b.age, b.trx, b.is_focal, a.region, a.district, a.territory FROM basket b JOIN aligned a USING (rel_id) WHERE b.age <= 102),
 placed AS (""" + fan("located") + """

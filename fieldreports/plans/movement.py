@@ -28,11 +28,11 @@ def rank_movement(ctx: RunContext) -> DataFrame:
     """Territory rank this data week against the week before, per writer ranked in either week.
 
     Ranks count all writers, but only those without a privacy flag are listed.
-    Both weeks read the same resolved facts; the prior week is the 52 weeks
+    Both weeks read the same prescriber-week sums; the prior week is the 52 weeks
     ending one week earlier.  rank_change is positive when a writer moved up.
     """
-    prior = RunContext(ctx.spark, ctx.data_dir, ctx.spec, facts=ctx.facts,
-                       data_week=ctx.data_week - dt.timedelta(days=7))
+    prior = RunContext(ctx.spark, ctx.data_dir, ctx.spec, data_week=ctx.data_week - dt.timedelta(days=7))
+    prior.weeks = ctx.weeks.withColumn("age", F.col("age") - 1)
     t = ctx.tables
     aligned = geo.align_by_zip(t.prescribers, t.zip_alignment, ctx.spec.unassigned).select("rel_id", "territory")
     now = _territory_ranks(ctx, aligned, "terr_rank")

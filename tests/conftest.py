@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 
 TABLES = (
     "rx_weekly", "prescribers", "call_plan", "call_log", "zip_alignment", "products", "week_calendar",
-    "report_months", "roster_alignment", "roster_exports", "mail_templates", "territory_goals",
+    "report_months", "roster_alignment", "roster_exports", "mail_templates", "territory_goals", "call_changes",
 )
 
 
