@@ -1 +1 @@
-"""Structured Streaming jobs that keep the resolved facts and call counts current."""
+"""Structured Streaming jobs that keep the resolved facts and calls current."""
