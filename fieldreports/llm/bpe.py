@@ -17,7 +17,6 @@ from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -116,39 +115,33 @@ class KnownPieces(dict):
         return ids
 
 
-def encoder(ranks_file: str, pattern: str = PATTERN, limit: int = 800_000) -> Column:
-    """UDF: UTF-8 text to its token ids, packed as little-endian unsigned 32-bit integers.
+def coder(ranks_file: str, pattern: str = PATTERN, limit: int = 600_000) -> Column:
+    """UDF: UTF-8 text to its token ids, packed as little-endian unsigned 32-bit integers, and these decoded again.
 
     ``ranks_file`` is the name of a rank file added to the session.  A Python worker remembers up to
-    ``limit`` pre-tokens from task to task.
+    ``limit`` pre-tokens from task to task, about 200 bytes each.  A text that repeats the one before it is coded once.
     """
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def code(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         path = SparkFiles.get(ranks_file)
         workers = sys.modules.setdefault("_known_pieces", ModuleType("_known_pieces"))  # outlives the task
         if path not in vars(workers):
             with open(path, "rb") as file:
-                vars(workers)[path] = KnownPieces(load_ranks(file.read()), limit)
-        known, pieces = vars(workers)[path], regex.compile(pattern)
+                ranks = load_ranks(file.read())
+            tokens = {rank: token for token, rank in ranks.items()}
+            vars(workers)[path] = KnownPieces(ranks, limit), tokens
+        (known, tokens), pieces = vars(workers)[path], regex.compile(pattern)
+        last, ids, decoded = b"", b"", b""
         for texts in batches:
-            yield pa.array([b"".join(map(known.__getitem__, pieces.findall(t.as_py().decode()))) for t in texts], pa.binary())
+            coded = []
+            for text in texts:
+                text = text.as_py()
+                if text != last:
+                    last, ids = text, b"".join(map(known.__getitem__, pieces.findall(text.decode())))
+                    decoded = b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+                coded.append((ids, decoded))
+            yield pa.StructArray.from_arrays([pa.array(c, pa.binary()) for c in zip(*coded)] or [pa.array([], pa.binary())] * 2, ["ids", "decoded"])
 
-    return F.arrow_udf(encode, "binary").asNondeterministic()
-
-
-def decoder(ranks_file: str) -> Column:
-    """UDF: packed token ids back to the bytes they stand for."""
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        with open(SparkFiles.get(ranks_file), "rb") as file:
-            ranks = {rank: token for token, rank in load_ranks(file.read()).items()}
-        tokens = pa.array(map(ranks.get, range(max(ranks) + 1)), pa.binary())
-        for packed in batches:
-            texts = packed.to_pylist()
-            ids = np.frombuffer(b"".join(texts), "<u4")
-            ends = np.cumsum([0] + [len(text) // 4 for text in texts])
-            parts = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), tokens.take(pa.array(ids)))
-            yield pc.binary_join(parts, b"")
-
-    return F.arrow_udf(decode, "binary").asNondeterministic()
+    return F.arrow_udf(code, "ids binary, decoded binary").asNondeterministic()
 
 
 def tokenize(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -159,9 +152,8 @@ def tokenize(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col:
     """
     docs.sparkSession.sparkContext.addFile(ranks_path)
     name = ranks_path.rstrip("/").rpartition("/")[2]
-    encoded = docs.select(F.col(id_col), encoder(name)(utf8(text_col)).alias("ids"))
-    return encoded.select(id_col, (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids",
-                          decoder(name)("ids").alias("decoded"))
+    coded = docs.select(F.col(id_col), coder(name)(utf8(text_col)).alias("coded"))
+    return coded.select(id_col, (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"), "coded.ids", "coded.decoded")
 
 
 def token_digests(docs: DataFrame, ranks_path: str) -> DataFrame:
