@@ -8,7 +8,7 @@ crowded one the sort has moved the classes with the longest common prefix next t
 depth adapts to the region.  Neighbours whose signatures are clearly too different are left at that; the
 others are confirmed on their full shingle sets, and linked documents are joined into components.
 
-Crowded regions are then searched farther: each class is compared with the one of another component
+Regions with more classes than that are then searched farther: each class is compared with the one of another component
 whose signature is most like its own, again and again until no link is found.  Copies of one text are
 linked by then, so this reaches the few that resemble a distant neighbour only.  A global range sort spreads a crowded
 region over many tasks, and only sets of classes with a candidate are shuffled.
@@ -78,6 +78,8 @@ def pairs_of(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
 def _candidates(classes: DataFrame, orders: int, reach: int, percent: int, apart: bool = False) -> DataFrame:
     """Pairs (a, b) of similar classes of one region, up to ``reach`` places from each other in an order.
 
+    A class of a region too large to be compared with all others there is also paired with itself.
+
     With ``apart``, each class is paired in each order only with the class of another ``root``
     whose signature is most like its own.
     """
@@ -109,6 +111,10 @@ def _candidates(classes: DataFrame, orders: int, reach: int, percent: int, apart
             bits = table[:, at_bits: at_root]
             roots = table[:, at_root:].copy().view(np.uint64)
             best, other = np.zeros(len(rows)), np.full(len(rows), -1)
+            if not apart and len(rows) > reach:
+                far = np.flatnonzero(regions[reach:] == regions[:-reach])
+                crowded = np.unique(far[:, None] + np.arange(reach + 1))
+                yield pairs_of(ids[crowded], ids[crowded])
             for lag in range(1, reach + 1):
                 here = np.arange(max(old, lag), len(rows))
                 here = here[regions[here] == regions[here - lag]]
@@ -191,9 +197,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     pairs = _candidates(classes, orders, neighbours, percent).checkpoint()
     crowd = classes.join(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), "set_id").checkpoint()
     sets = _full_sets(docs, crowd, size).checkpoint()
-    crowd = _rooted(crowd.withColumn("root", F.col("set_id")), _confirmed(pairs, sets, percent))
+    crowd = _rooted(crowd.withColumn("root", F.col("set_id")), _confirmed(pairs.where("a <> b"), sets, percent))
+    unfinished = pairs.where("a = b").select(F.col("a").alias("set_id"))
     while True:
-        more = _confirmed(_candidates(crowd, orders, 1000, percent, apart=True), sets, percent).checkpoint()
+        searching = crowd.join(unfinished, "set_id", "left_semi")
+        more = _confirmed(_candidates(searching, orders, 1000, percent, apart=True), sets, percent).checkpoint()
         if more.isEmpty():
             break
         root = crowd.select("set_id", "root")

@@ -32,7 +32,7 @@ def utf8(text_col: str = "text") -> Column:
     return F.coalesce(F.col(text_col), F.lit("")).cast("binary")
 
 
-def byte_slices(texts: pa.Array, limit: int = 1 << 21) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def byte_slices(texts: pa.Array, limit: int = 1 << 18) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Cut a batch of byte strings into runs of about ``limit`` bytes, without copying.
 
     Yields (bytes of the run, offsets of its texts); a longer text is a run of its own.  Runs keep
