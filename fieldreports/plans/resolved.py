@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
@@ -55,7 +56,9 @@ def _read_log(spark: SparkSession, path: str, source: str) -> Log:
 
 
 def _write_log(spark: SparkSession, path: str, source: str, log: Log) -> None:
-    write_table(spark.createDataFrame([(source, w, *v) for w, v in log.items()], LOG_SCHEMA).coalesce(1), f"{path}_log")
+    columns = [[source] * len(log), list(log), [n for n, _ in log.values()], [d for _, d in log.values()]]
+    rows = pa.table([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.date32(), pa.int64(), pa.string()))], names=LOG_SCHEMA.names)
+    write_table(spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1), f"{path}_log")
 
 
 def _affected(rx: DataFrame, table: DataFrame, changed: list[dt.date], data_week: dt.date) -> tuple[list[dt.date], DataFrame]:
@@ -91,7 +94,8 @@ def merge_deliveries(ctx: RunContext, path: str) -> DataFrame:
             _write_log(spark, path, ctx.data_dir, {w: v for w, v in before.items() if w not in weeks})
             write_table(rows, path, ("week_ending",), ("record_id",), keep_others=True)
     if rebuild:
-        _write_log(spark, path, ctx.data_dir, {})
+        if file_exists(spark, f"{path}_log"):
+            _write_log(spark, path, ctx.data_dir, {})
         write_table(resolve_deliveries(rx, ctx.data_week).select(*TABLE_SCHEMA.names), path, ("week_ending",), ("record_id",))
     if rebuild or changed:
         _write_log(spark, path, ctx.data_dir, now)
