@@ -8,10 +8,11 @@ crowded one the sort has moved the classes with the longest common prefix next t
 depth adapts to the region.  Neighbours whose signatures are clearly too different are left at that; the
 others are confirmed on their full shingle sets, and linked documents are joined into components.
 
-Regions with more classes than that are then searched farther: each class is compared with the one of another component
-whose signature is most like its own, again and again until no link is found.  Copies of one text are
-linked by then, so this reaches the few that resemble a distant neighbour only.  A global range sort spreads a crowded
-region over many tasks, and only sets of classes with a candidate are shuffled.
+Regions with more classes than that are then searched farther, with a sharper sketch of each class.  First each class
+is compared with the one of another component that is most like it, again and again until no link is found.  Copies of
+one text are linked by then, so few classes are left apart, and a last search confirms every pair of components'
+classes that may be similar enough, not only the best.  A global range sort spreads a crowded region over many tasks,
+and only sets of classes with a candidate are shuffled.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ _LEAST, _DEPTH = 4, 12
 #: Share of equal positions that two classes need before their sets are compared.  Of 80 positions, sets that
 #: overlap by 80 % share fewer than this once in some 40,000 cases.
 _ALIKE = 0.62
+#: Bits of the sharper sketch, and places that a crowded region is searched from each class.
+_MARKS, _FAR = 2048, 1000
 
 
 def _set_id(shingles: np.ndarray) -> bytes:
@@ -75,69 +78,123 @@ def pairs_of(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
         [pa.array(np.where(a < b, a, b), pa.binary()), pa.array(np.where(a < b, b, a), pa.binary())], ["a", "b"])
 
 
-def _candidates(classes: DataFrame, orders: int, reach: int, percent: int, apart: bool = False) -> DataFrame:
-    """Pairs (a, b) of similar classes of one region, up to ``reach`` places from each other in an order.
-
-    A class of a region too large to be compared with all others there is also paired with itself.
-
-    With ``apart``, each class is paired in each order only with the class of another ``root``
-    whose signature is most like its own.
-    """
+def _in_orders(classes: DataFrame, orders: int, parts: int, *carried: str) -> DataFrame:
+    """``place``: one sortable value of fixed width for each class and order, of order, key, class and ``carried``."""
     twice = F.concat("signature", "signature")
-    # One sortable value of fixed width: order, key, class, sketch and root.
     places = F.array(*[
-        F.concat(F.lit(bytes([t])), F.substring(twice, 1 + 2 * _LEAST * t, 2 * _DEPTH), "set_id", "sketch",
-                 *["root"] * apart)
+        F.concat(F.lit(bytes([t])), F.substring(twice, 1 + 2 * _LEAST * t, 2 * _DEPTH), "set_id", *carried)
         for t in range(orders)
     ])
-    region, at_id = 1 + 2 * _LEAST, 1 + 2 * _DEPTH
-    at_size, at_bits = at_id + 16, at_id + 20
-    at_root = at_bits + orders * _LEAST // 2
+    return (classes.select(F.explode(places).alias("place")).repartitionByRange(parts, "place")
+            .sortWithinPartitions("place"))
+
+
+def _windows(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Sorted places batch by batch, each with the last ``reach`` before it.
+
+    Yields how many are repeated, their classes, regions and numbers of shingles, and the bytes after these.
+    """
+    at_id = 1 + 2 * _DEPTH
+    rows: list[bytes] = []
+    for batch in batches:
+        old = len(rows)
+        rows += batch["place"].to_pylist()
+        if len(rows) > old:
+            table = np.frombuffer(b"".join(rows), np.uint8).reshape(len(rows), -1)
+            ids = np.array([row[at_id: at_id + 16] for row in rows], object)
+            region = table[:, : 1 + 2 * _LEAST]
+            regions = np.cumsum(np.r_[False, (region[1:] != region[:-1]).any(axis=1)])
+            sizes = table[:, at_id + 16: at_id + 20].copy().view(np.uint32)[:, 0].astype(np.int64)
+            yield old, ids, regions, sizes, table[:, at_id + 20:]
+        rows = rows[-reach:]
+
+
+def _alike_in_size(here: np.ndarray, lag: int, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Those places ``here`` whose sets can overlap enough with the ones ``lag`` places before."""
+    x, y = sizes[here], sizes[here - lag]
+    return here[100 * np.minimum(x, y) >= percent * np.maximum(x, y)]
+
+
+def _candidates(classes: DataFrame, orders: int, reach: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of similar classes of one region, up to ``reach`` places from each other in an order.
+
+    A class of a region too large to be compared with all others there is also paired with itself.
+    """
     parts = int(classes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (classes.select(F.explode(places).alias("place")).repartitionByRange(parts, "place")
-               .sortWithinPartitions("place"))
 
     def pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = []
-        for batch in batches:
-            old = len(rows)
-            rows += batch["place"].to_pylist()
-            if len(rows) == old:
-                continue
-            table = np.frombuffer(b"".join(rows), np.uint8).reshape(len(rows), -1)
-            ids = np.array([row[at_id: at_size] for row in rows], object)
-            regions = np.cumsum(np.r_[False, (table[1:, :region] != table[:-1, :region]).any(axis=1)])
-            sizes = table[:, at_size: at_bits].copy().view(np.uint32)[:, 0].astype(np.int64)
-            bits = table[:, at_bits: at_root]
-            roots = table[:, at_root:].copy().view(np.uint64)
-            best, other = np.zeros(len(rows)), np.full(len(rows), -1)
-            if not apart and len(rows) > reach:
+        for old, ids, regions, sizes, bits in _windows(batches, reach):
+            if len(ids) > reach:
                 far = np.flatnonzero(regions[reach:] == regions[:-reach])
                 crowded = np.unique(far[:, None] + np.arange(reach + 1))
                 yield pairs_of(ids[crowded], ids[crowded])
             for lag in range(1, reach + 1):
-                here = np.arange(max(old, lag), len(rows))
+                here = np.arange(max(old, lag), len(ids))
+                here = _alike_in_size(here[regions[here] == regions[here - lag]], lag, sizes, percent)
+                unlike = bits[here] ^ bits[here - lag]
+                alike = ((unlike & 15 == 0).mean(axis=1) + (unlike >> 4 == 0).mean(axis=1)) / 2
+                here = here[alike >= _ALIKE]
+                yield pairs_of(ids[here], ids[here - lag])
+
+    return _in_orders(classes, orders, parts, "sketch").mapInArrow(pair_up, "a binary, b binary").distinct()
+
+
+def _marked(sets: DataFrame) -> DataFrame:
+    """``set_id`` and ``marks`` of each set: one bit from each of ``_MARKS`` MinHash positions.
+
+    Of two sets with similarity s, a share of (1 - s) / 2 of the bits differs on average.
+    """
+    factors = np.random.default_rng(13).integers(1, 2**63, (_MARKS, 1), np.uint64) | np.uint64(1)
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            marks = []
+            for found in batch["shingles"]:
+                found, low = found.values.to_numpy().view(np.uint64), np.full(_MARKS, 2**64 - 1, np.uint64)
+                for at in range(0, len(found), 256):
+                    low = np.minimum(low, (found[at: at + 256] * factors).min(axis=1))
+                marks.append(np.packbits((low >> np.uint64(30) & np.uint64(1)).astype(bool)).tobytes())
+            yield pa.RecordBatch.from_arrays([batch["set_id"], pa.array(marks, pa.binary())], ["set_id", "marks"])
+
+    return sets.mapInArrow(mark, "set_id binary, marks binary")
+
+
+def _far_candidates(classes: DataFrame, orders: int, percent: int, every: bool) -> DataFrame:
+    """Pairs (a, b) of classes of one region but of different ``root``, up to ``_FAR`` places from each other.
+
+    Pairs whose ``marks`` differ by three standard deviations more than those of sets that are just similar enough are
+    left out.  Of the others, each class keeps the one most like it in each order, or all with ``every``.
+    """
+    differs = (1 - percent / 100) / 2
+    limit = _MARKS * differs + 3 * (_MARKS * differs * (1 - differs)) ** 0.5
+    # Few classes stay in few tasks, as those on both sides of a border are not compared in that order.
+    parts = min(int(classes.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1 + classes.count() * orders // 20_000)
+
+    def pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for old, ids, regions, sizes, rest in _windows(batches, _FAR):
+            marks = rest[:, : _MARKS // 8].copy().view(np.uint64)
+            roots = np.unique(rest[:, _MARKS // 8:].copy().view("V16")[:, 0], return_inverse=True)[1]
+            least, other = np.full(len(ids), _MARKS), np.full(len(ids), -1)
+            for lag in range(1, _FAR + 1):
+                here = np.arange(max(old, lag), len(ids))
                 here = here[regions[here] == regions[here - lag]]
                 if not len(here):
                     break  # regions are contiguous: none reaches farther
-                if apart:
-                    here = here[(roots[here] != roots[here - lag]).any(axis=1)]
-                x, y = sizes[here], sizes[here - lag]
-                here = here[100 * np.minimum(x, y) >= percent * np.maximum(x, y)]  # others cannot overlap enough
-                unlike = bits[here] ^ bits[here - lag]
-                alike = ((unlike & 15 == 0).mean(axis=1) + (unlike >> 4 == 0).mean(axis=1)) / 2
-                here, alike = here[alike >= _ALIKE], alike[alike >= _ALIKE]
-                if apart:
-                    for a, b in ((here, here - lag), (here - lag, here)):
-                        better = alike > best[a]
-                        best[a[better]], other[a[better]] = alike[better], b[better]
-                else:
-                    yield pairs_of(ids[here], ids[here - lag])
+                here = _alike_in_size(here[roots[here] != roots[here - lag]], lag, sizes, percent)
+                unlike = np.bitwise_count(marks[here] ^ marks[here - lag]).sum(axis=1, dtype=np.int64)
+                here, unlike = here[unlike <= limit], unlike[unlike <= limit]
+                if every:
+                    if len(here):
+                        yield pairs_of(ids[here], ids[here - lag])
+                    continue
+                for a, b in ((here, here - lag), (here - lag, here)):
+                    better = unlike < least[a]
+                    least[a[better]], other[a[better]] = unlike[better], b[better]
             here = np.flatnonzero(other >= 0)
             yield pairs_of(ids[here], ids[other[here]])
-            rows = rows[-reach:]
 
-    return ordered.mapInArrow(pair_up, "a binary, b binary").distinct()
+    carried = classes.withColumn("shingles", F.substring("sketch", 1, 4))
+    return _in_orders(carried, orders, parts, "shingles", "marks", "root").mapInArrow(pair_up, "a binary, b binary").distinct()
 
 
 def _full_sets(docs: DataFrame, chosen: DataFrame, size: int) -> DataFrame:
@@ -199,14 +256,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = _full_sets(docs, crowd, size).checkpoint()
     crowd = _rooted(crowd.withColumn("root", F.col("set_id")), _confirmed(pairs.where("a <> b"), sets, percent))
     unfinished = pairs.where("a = b").select(F.col("a").alias("set_id"))
+    marks = _marked(sets.join(unfinished, "set_id", "left_semi")).checkpoint()
+    every = False
     while True:
-        searching = crowd.join(unfinished, "set_id", "left_semi")
-        more = _confirmed(_candidates(searching, orders, 1000, percent, apart=True), sets, percent).checkpoint()
-        if more.isEmpty():
+        found = _far_candidates(crowd.join(marks, "set_id"), orders, percent, every)
+        more = _confirmed(found, sets, percent).checkpoint()
+        linked = not more.isEmpty()
+        if linked:
+            root = crowd.select("set_id", "root")
+            crowd = _rooted(crowd, more.join(root.toDF("a", "x"), "a").join(root.toDF("b", "y"), "b")
+                            .select(F.col("x").alias("a"), F.col("y").alias("b")))
+        if every:
             break
-        root = crowd.select("set_id", "root")
-        crowd = _rooted(crowd, more.join(root.toDF("a", "x"), "a").join(root.toDF("b", "y"), "b")
-                        .select(F.col("x").alias("a"), F.col("y").alias("b")))
+        every = not linked
     roots = crowd.select(F.col("set_id").alias("node"), "root")
     groups = classes.join(roots, F.col("set_id") == F.col("node"))
     stays = groups.groupBy("root").agg(F.min(F.struct("id", "row_hash")).alias("stays"))
