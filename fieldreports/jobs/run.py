@@ -16,7 +16,6 @@ from fieldreports.plans import delivery
 from fieldreports.plans import ranked as ranked_plan
 from fieldreports.plans.context import RunContext
 from fieldreports.session import output_root
-from fieldreports.sources.sinks import read_written_week
 from fieldreports.spec import DEFAULT_SPEC, ReportSpec
 
 LISTING_COLUMNS = ("report", "level", "area", "artifact_name", "sheets", "rows", "has_message")
@@ -72,11 +71,8 @@ def weekly_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     resolved = write_resolved_facts(first, out_dir)
     ctx = RunContext(spark, data_dir, spec, facts=resolved, data_week=first.data_week)
     detail = persist_detail(ctx, out_dir)
-    write_ranked_report(ctx, detail, root)
-    plan_rows = write_call_plan_report(ctx, root)
-    manifest = read_written_week(spark, root + "/sheet_manifest", ctx.data_week)
-    ranked_msgs = read_written_week(spark, root + "/ranked_outbox", ctx.data_week)
-    plan_msgs = read_written_week(spark, root + "/call_plan_outbox", ctx.data_week)
+    _, manifest, ranked_msgs = write_ranked_report(ctx, detail, root)
+    plan_rows, plan_msgs = write_call_plan_report(ctx, root)
     names = delivery.artifact_names(ctx)
     return _ranked_listing(manifest, names, ranked_msgs).unionByName(
         _call_plan_listing(plan_rows, names, plan_msgs)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from fieldreports.jobs import delivery, run
+from fieldreports.jobs.ranked import persist_detail
+from fieldreports.plans.context import RunContext
 from fieldreports.spec import DEFAULT_SPEC
 from tests.conftest import folder
 
@@ -57,6 +59,17 @@ def test_switches_gate_workbooks_and_messages(spark, out_dir):
     assert sorted(queued) == sorted(r.artifact_name for r in some if r.has_message)
 
 
+def test_a_run_keeps_its_rows_while_another_replaces_the_week(spark, out_dir):
+    data = folder("sf0.001")
+    ctx = RunContext(spark, data)
+    detail = persist_detail(ctx, out_dir)
+    expected = spark.read.parquet(f"{out_dir}/ranked_detail").count()
+    some = run.switched_run(spark, data, out_dir)
+    run.weekly_run(spark, data, out_dir)
+    assert detail.count() == expected > 0
+    assert {(r.report, r.level) for r in some.collect()} == {("ranked", "region"), ("ranked", "district"), ("call_plan", "national")}
+
+
 def test_a_sample_run_writes_and_mails_the_sample_only(spark, out_dir):
     data = folder("sf0.001")
     full = {(r.report, r.level, r.area): r for r in run.weekly_run(spark, data, out_dir).collect()}
