@@ -19,7 +19,7 @@ from fieldreports.operators.facts import FACT_COLUMNS, resolve_deliveries
 from fieldreports.operators.weeks import age_of
 from fieldreports.plans.context import RunContext, materialize
 from fieldreports.session import file_exists
-from fieldreports.sources.sinks import read_table, write_table
+from fieldreports.sources.sinks import TASK_ROWS, read_table, write_table
 
 # Ages depend on the data week, so they are derived on reading.
 TABLE_SCHEMA = StructType([
@@ -96,7 +96,10 @@ def merge_deliveries(ctx: RunContext, path: str) -> DataFrame:
     if rebuild:
         if file_exists(spark, f"{path}_log"):
             _write_log(spark, path, ctx.data_dir, {})
-        write_table(resolve_deliveries(rx, ctx.data_week).select(*TABLE_SCHEMA.names), path, ("week_ending",), ("record_id",))
+        sizes = [n for n, _ in now.values()]
+        tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-sum(sizes) // TASK_ROWS))
+        write_table(resolve_deliveries(rx, ctx.data_week, tasks).select(*TABLE_SCHEMA.names), path, ("week_ending",), ("record_id",),
+                    tasks=tasks, pieces=max(1, -(-max(sizes, default=0) // TASK_ROWS)))
     if rebuild or changed:
         _write_log(spark, path, ctx.data_dir, now)
     return read_table(spark, path, TABLE_SCHEMA).withColumn("age", age_of("week_ending", ctx.data_week))

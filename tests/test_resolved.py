@@ -9,8 +9,10 @@ import shutil
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from fieldreports.jobs import facts
+from fieldreports.sources.sinks import write_table
 from tests.conftest import canon_rows, folder
 
 
@@ -72,3 +74,17 @@ def test_other_deliveries_replace_the_table(spark, out_dir):
     for name in ("sf0.001", "odd", "sf0.001"):
         found = facts.load_rx_deliveries(spark, folder(name), out_dir)
         assert canon_rows(found.collect()) == canon_rows(facts.load_rx_deliveries(spark, folder(name), f"{out_dir}/{name}").collect())
+
+
+def test_rows_dealt_by_hash_are_computed_once(spark, out_dir):
+    made = spark.sparkContext.accumulator(0)
+
+    def number(i: int) -> int:
+        made.add(1)
+        return i
+
+    rows = spark.range(400).select(F.udf(number, "long")("id").alias("record_id"), (F.col("id") % 2).alias("week"))
+    write_table(rows, f"{out_dir}/dealt", ("week",), ("record_id",), tasks=8, pieces=3)
+    assert made.value == 400
+    assert sorted(spark.read.parquet(f"{out_dir}/dealt").collect()) == sorted((i, i % 2) for i in range(400))
+    assert all(1 < len(glob.glob(f"{out_dir}/dealt/week={w}/*.parquet")) <= 3 for w in (0, 1))
