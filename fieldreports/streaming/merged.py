@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from fieldreports.session import create_marker, file_exists
-from fieldreports.sources.sinks import read_table, write_table
+from fieldreports.sources.sinks import TASK_ROWS, read_table, write_table
 
 BUCKET = "bucket"
 
@@ -50,11 +50,15 @@ def merge_batch(batch: DataFrame, batch_id: int, table: str, schema: StructType,
     if not is_staged():
         bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
         fresh = batch.select(*schema.names)
-        touched = [r[0] for r in fresh.select(bucket).distinct().collect()]
+        touched = dict(fresh.groupBy(bucket).count().collect())
         if not touched:
             return
-        old = read_merged(spark, table, schema).where(F.col(BUCKET).isin(touched)).select(*schema.names)
-        merged = combine(old.unionByName(fresh)).select(*schema.names, F.lit(batch_id).cast("long").alias("batch_id"), bucket.alias(BUCKET))
-        write_table(merged, staging, (BUCKET,), (key,))
-    write_table(read_table(spark, staging, staged).drop("batch_id"), table, (BUCKET,), (key,), keep_others=True)
+        old = read_merged(spark, table, schema).where(F.col(BUCKET).isin(*touched)).select(*schema.names)
+        rows = old.count() + sum(touched.values())
+        tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // TASK_ROWS))
+        merged = combine(old.unionByName(fresh).repartition(tasks, key)).select(
+            *schema.names, F.lit(batch_id).cast("long").alias("batch_id"), bucket.alias(BUCKET))
+        write_table(merged, staging, (BUCKET,), (key,), tasks=tasks, pieces=-(-rows // (len(touched) * TASK_ROWS)))
+    (read_table(spark, staging, staged).drop("batch_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BUCKET).parquet(table))  # files of one bucket each, so the rows need no new order
     create_marker(spark, f"{table}/_merged")

@@ -47,6 +47,13 @@ def test_rx_stream_matches_batch_and_survives_restart(spark, out_dir):
     assert canon_rows(again.collect()) == canon_rows(batch.collect())
 
 
+def test_rx_stream_keeps_no_state_beside_its_table(spark, out_dir):
+    data = _split_source("rx_weekly", "record_id")
+    streams.stream_rx_deliveries(spark, data, out_dir)
+    folders = [f for _, names, _ in os.walk(f"{out_dir}/streams/_checkpoints") for f in names]
+    assert "commits" in folders and "state" not in folders
+
+
 def test_call_stream_matches_batch_and_survives_restart(spark, out_dir):
     data = _split_source("call_log", "call_id")
     got = streams.stream_call_counts(spark, data, out_dir, max_files_per_trigger=1)
