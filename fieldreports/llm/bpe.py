@@ -131,7 +131,7 @@ def coder(ranks_file: str, pattern: str = PATTERN, limit: int = 600_000) -> Colu
             vars(workers)[path] = KnownPieces(ranks, limit), tokens
         (known, tokens), pieces = vars(workers)[path], regex.compile(pattern)
         last, ids, decoded = b"", b"", b""
-        for texts in batches:
+        for texts in (b.slice(k, 1000) for b in batches for k in range(0, max(1, len(b)), 1000)):  # results are held for so many texts
             coded = []
             for text in texts:
                 text = text.as_py()
