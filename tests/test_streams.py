@@ -67,7 +67,7 @@ def stream_of(spark, out_dir, name, batches, columns):
     """A made-up input folder that gets one more file before each run of the stream; yields the folder after each."""
     data = f"{out_dir}/in"
     os.makedirs(data)
-    shutil.copy(f"{folder('sf0.001')}/week_calendar.parquet", data)
+    shutil.copyfile(f"{folder('sf0.001')}/week_calendar.parquet", f"{data}/week_calendar.parquet")  # writable, even if the given table is not
     schema = pq.read_schema(f"{folder('sf0.001')}/{name}.parquet")
     os.makedirs(f"{data}/{name}.parquet")
     for number, rows in enumerate(batches):
