@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -79,14 +80,17 @@ def pairs_of(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
 
 
 def _in_orders(classes: DataFrame, orders: int, parts: int, *carried: str) -> DataFrame:
-    """``place``: one sortable value of fixed width for each class and order, of order, key, class and ``carried``."""
+    """``place``: one sortable value of fixed width for each class and order, of order, key and class; ``rest``: ``carried``.
+
+    The driver gathers a sample of what is sorted by, several hundred values for each partition, so that has to be short.
+    """
     twice = F.concat("signature", "signature")
     places = F.array(*[
-        F.concat(F.lit(bytes([t])), F.substring(twice, 1 + 2 * _LEAST * t, 2 * _DEPTH), "set_id", *carried)
+        F.concat(F.lit(bytes([t])), F.substring(twice, 1 + 2 * _LEAST * t, 2 * _DEPTH), "set_id")
         for t in range(orders)
     ])
-    return (classes.select(F.explode(places).alias("place")).repartitionByRange(parts, "place")
-            .sortWithinPartitions("place"))
+    return (classes.select(F.explode(places).alias("place"), F.concat(*carried).alias("rest"))
+            .repartitionByRange(parts, "place").sortWithinPartitions("place"))
 
 
 def _windows(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -98,7 +102,7 @@ def _windows(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[tuple[in
     rows: list[bytes] = []
     for batch in batches:
         old = len(rows)
-        rows += batch["place"].to_pylist()
+        rows += map(add, batch["place"].to_pylist(), batch["rest"].to_pylist())
         if len(rows) > old:
             table = np.frombuffer(b"".join(rows), np.uint8).reshape(len(rows), -1)
             ids = np.array([row[at_id: at_id + 16] for row in rows], object)
@@ -292,7 +296,7 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
 
     Verbatim repeats of the row that stays are dropped as well.
     """
-    found = near_duplicates(docs)
+    found = near_duplicates(docs).select("row_hash", "kept").checkpoint()  # read three times
     row = F.xxhash64("doc_id", "text")
     dropped = found.where(~F.col("kept")).select(F.col("row_hash").alias("_dropped")).distinct()
     rest = docs.join(dropped, row == F.col("_dropped"), "left_anti")
